@@ -143,30 +143,35 @@ def shape_report(lines: DataFrame, files: DataFrame, max_broadcast_files: int =
     most frequent field count among non-blank lines (ties to the larger).
     data_lines excludes blank lines and the header; short_lines and long_lines
     are data lines with fewer or more fields than expected.
+
+    Lines are first reduced to a histogram of (file, field count, kind) with
+    map-side partial counts; everything else is computed on that histogram,
+    whose size does not grow with the number of lines.
     """
-    split = split_lines(lines, file_layouts(files), max_broadcast_files).withColumn(
-        "n", F.size("fields")
-    )
+    split = split_lines(lines, file_layouts(files), max_broadcast_files)
     is_head = F.col("header") & (F.col("line_no") == 1)
-    # Field-count histogram per file: one row per (file, count), pre-aggregated map-side.
-    modes = (
-        split.filter(~F.col("blank"))
-        .groupBy("file_id", "n").agg(F.count("*").alias("c"))
-        .groupBy("file_id").agg(F.max(F.struct("c", "n"))["n"].alias("mode_n"))
-    )
-    heads = split.filter(is_head).select("file_id", F.col("n").alias("head_n"))
-    per_line = (
-        split.join(modes, "file_id", "left").join(heads, "file_id", "left")
+    hist = split.groupBy(
+        "file_id", "header", F.size("fields").alias("n"), F.col("blank"), is_head.alias("is_head")
+    ).agg(F.count("*").alias("c"))
+    non_blank = hist.filter(~F.col("blank")).groupBy("file_id", "n").agg(F.sum("c").alias("c"))
+    modes = non_blank.groupBy("file_id").agg(F.max(F.struct("c", "n"))["n"].alias("mode_n"))
+    heads = hist.filter("is_head").select("file_id", F.col("n").alias("head_n"))
+    per_kind = (
+        hist.join(modes, "file_id", "left").join(heads, "file_id", "left")
         .withColumn("expected", F.when(F.col("header"), F.col("head_n")).otherwise(F.col("mode_n")))
-        .withColumn("is_data", ~F.col("blank") & ~is_head)
+        .withColumn("is_data", ~F.col("blank") & ~F.col("is_head"))
     )
-    return per_line.groupBy("file_id").agg(
-        F.first("header").alias("header"),
+
+    def lines_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("c"))), F.lit(0)).cast("bigint")
+
+    return per_kind.groupBy("file_id").agg(
+        F.max("header").alias("header"),
         F.max("expected").cast("int").alias("expected_fields"),
-        F.count_if(F.col("is_data")).alias("data_lines"),
-        F.count_if(F.col("blank")).alias("blank_lines"),
-        F.count_if(F.col("is_data") & (F.col("n") < F.col("expected"))).alias("short_lines"),
-        F.count_if(F.col("is_data") & (F.col("n") > F.col("expected"))).alias("long_lines"),
+        lines_where(F.col("is_data")).alias("data_lines"),
+        lines_where(F.col("blank")).alias("blank_lines"),
+        lines_where(F.col("is_data") & (F.col("n") < F.col("expected"))).alias("short_lines"),
+        lines_where(F.col("is_data") & (F.col("n") > F.col("expected"))).alias("long_lines"),
     )
 
 
