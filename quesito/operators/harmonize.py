@@ -19,6 +19,11 @@ class MissingPeriodError(RuntimeError):
     """Raised when rows come from a path without ano=YYYY and mes=MM."""
 
 
+# Parsed age, computed once in its own projection: the band's CASE tests it in
+# every branch, and Catalyst keeps a non-trivial expression used many times
+# in the projection below instead of inlining it.
+AGE = "__age"
+
 PERIOD_ERROR = (
     "a row has no survey period: its file path lacks ano=YYYY/mes=MM; nothing was written"
 )
@@ -36,7 +41,9 @@ def label_columns(df: DataFrame, spec: SurveySpec = SURVEY) -> list[Column]:
             by_target[target] = decode(F.col(f"`{variable}`"), codes)
         else:
             by_target[target] = F.lit(None).cast("string")
-    if spec.age_source in present:
+    if AGE in present:
+        by_target[spec.age_target] = age_band(F.col(AGE), spec.age_edges, spec.age_labels)
+    elif spec.age_source in present:
         by_target[spec.age_target] = age_band(
             lenient_int(F.col(f"`{spec.age_source}`")), spec.age_edges, spec.age_labels
         )
@@ -71,6 +78,8 @@ def harmonize(raw: DataFrame, path_col: str = "source_file", spec: SurveySpec =
     With ``require_period`` a row whose path has no period raises instead of
     producing a NULL period.
     """
+    if spec.age_source in raw.columns:
+        raw = raw.withColumn(AGE, lenient_int(F.col(f"`{spec.age_source}`")))
     path = F.col(path_col)
     if require_period:
         ano, mes = guarded_period(path)
@@ -81,4 +90,6 @@ def harmonize(raw: DataFrame, path_col: str = "source_file", spec: SurveySpec =
 
 def decode_labels(raw: DataFrame, spec: SurveySpec = SURVEY, keep: tuple[str, ...] = ()) -> DataFrame:
     """Only the labels (state and the label columns), without the period."""
+    if spec.age_source in raw.columns:
+        raw = raw.withColumn(AGE, lenient_int(F.col(f"`{spec.age_source}`")))
     return raw.select(*keep, *label_columns(raw, spec))
