@@ -340,13 +340,18 @@ def null_profile_by_period(curated: DataFrame, columns: Sequence[str] = ("uf_sig
     )
 
 
-def stratified_sample(curated: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+def stratified_sample(curated: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
     """Each row kept independently with probability ``fraction``, equally in every state.
 
     A Bernoulli filter: no shuffle, no per-state collection, and every state
-    (NULL included) is sampled at the same rate.
+    (NULL included) is sampled at the same rate, so each state's share of
+    the sample matches its share of the store up to sampling error (about
+    sqrt(n x 0.09) rows for a state of n rows).  Without ``seed`` every run
+    draws a new sample; with one, the same input partitions give the same
+    sample.
     """
-    return curated.filter(F.rand(seed) < fraction)
+    draw = F.rand(seed) if seed is not None else F.rand()
+    return curated.filter(draw < fraction)
 
 
 # ---------------------------------------------------------------- runners
