@@ -90,9 +90,9 @@ def test_upsert_rows_matches_null_periods(spark):
 
 
 def test_jdbc_options_and_column_types():
-    opts = jdbc_options("jdbc:postgresql://db/x", "pnad.sot", {"user": "u", "password": "p"},
+    opts = jdbc_options("jdbc:postgresql://db/x", "survey.curated", {"user": "u", "password": "p"},
                         batch_size=20000, extra={"truncate": "true"})
-    assert opts["batchsize"] == "20000" and opts["truncate"] == "true" and opts["dbtable"] == "pnad.sot"
+    assert opts["batchsize"] == "20000" and opts["truncate"] == "true" and opts["dbtable"] == "survey.curated"
     assert opts["isolationLevel"] == "READ_COMMITTED"
     types = column_types()
     assert "uf_sigla VARCHAR(2)" in types and "escolaridade VARCHAR(40)" in types
