@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quesito.spec import WANTED_COLUMNS
-from quesito.storage import broadcast_if_small
+from quesito.storage import count_at_most
 
 BOM = "﻿"
 # Split only at delimiters followed by an even number of double quotes, i.e. outside quotes.
@@ -44,21 +44,46 @@ def clean_line(line: str | Column = "line") -> Column:
     return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
 
 
+# Regular-expression metacharacters: a one-character delimiter among them is escaped.
+REGEX_META = list(".$|()[]{}^?*+\\")
+
+
+def _plain_pattern(sep: Column) -> Column:
+    """A split pattern matching ``sep`` literally.
+
+    A single character (escaped when it is a metacharacter) lets Java's
+    ``String.split`` skip the regular-expression engine entirely.
+    """
+    return (
+        F.when((F.length(sep) == 1) & sep.isin(*REGEX_META), F.concat(F.lit("\\"), sep))
+        .when(F.length(sep) == 1, sep)
+        .otherwise(F.concat(F.lit("\\Q"), sep, F.lit("\\E")))
+    )
+
+
 def split_fields(line: Column, sep: Column) -> Column:
     """Fields of a delimited line, honouring double-quote quoting.
 
-    Quotes around a field are removed and doubled quotes inside it become one;
-    empty fields become NULL.
+    Lines without a double quote (nearly all) are split on the plain
+    delimiter.  Quoted lines are split only at delimiters outside quotes;
+    quotes around a field are removed and doubled quotes inside it become
+    one.  Empty fields stay empty strings (see ``field_value``).
     """
+    plain = F.split(line, _plain_pattern(sep), -1)
     pattern = F.concat(F.lit("\\Q"), sep, F.lit("\\E"), F.lit(OUTSIDE_QUOTES))
-    raw = F.split(line, pattern, -1)
 
     def unquote(x: Column) -> Column:
         inner = F.regexp_replace(F.regexp_extract(x, '^"(.*)"$', 1), '""', '"')
-        v = F.when(x.rlike('^".*"$'), inner).otherwise(x)
-        return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
+        return F.when(x.rlike('^".*"$'), inner).otherwise(x)
+
+    quoted = F.transform(F.split(line, pattern, -1), unquote)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(plain)
+
 
-    return F.transform(raw, unquote)
+def field_value(fields: Column, position: Column) -> Column:
+    """The field at a 1-based position; NULL when the position is missing, out of range or the field empty."""
+    value = F.when(position >= 1, F.try_element_at(fields, position))
+    return F.when(value != "", value)
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
@@ -77,36 +102,56 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame, layouts: DataFrame, max_broadcast_files: int = 1_000_000) -> DataFrame:
-    """Lines joined with their file's layout, with a cleaned text and its fields.
-
-    Adds: sep, header, positions, source_file, text (line without CR, and
-    without a BOM on line 1), blank (text is empty), fields (array of strings).
-    The per-file layout table is broadcast after a size check.
-    """
-    joined = lines.join(broadcast_if_small(layouts, max_broadcast_files), "file_id")
-    text = clean_line("line")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
-    return (
-        joined.withColumn("text", text)
-        .withColumn("blank", F.col("text") == "")
-        .withColumn("fields", split_fields(F.col("text"), F.col("sep")))
-    )
+def first_line_text(line: str | Column = "line") -> Column:
+    """Line 1 without a trailing carriage return or a leading byte-order mark."""
+    return F.regexp_replace(clean_line(line), f"^{BOM}", "")
 
 
-def header_positions(split: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS) -> DataFrame:
-    """Per header file: a map from each wanted column to its 1-based position.
+def file_table(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS) -> DataFrame:
+    """One row per landed file: layout, and ``pos`` = where each wanted column sits.
 
-    The position is that of the first header field equal to the name, case
-    sensitively; names the header lacks are left out of the map.
+    Header files map a wanted column to the first header field equal to its
+    name (case-sensitive); headerless files use their position map (NULL when
+    the map is invalid).  ``head_fields`` is the number of fields of a header
+    file's header line.  Only the first line of each file is read here.
     """
-    heads = split.filter(F.col("header") & (F.col("line_no") == 1))
+    layouts = file_layouts(files)
+    firsts = lines.filter(F.col("line_no") == 1).select("file_id", first_line_text().alias("head"))
+    with_head = layouts.join(firsts, "file_id", "left").withColumn(
+        "head_fields", split_fields(F.col("head"), F.col("sep"))
+    )
     entries = F.array(*[
-        F.struct(F.lit(name).alias("k"), F.array_position(F.col("fields"), name).cast("int").alias("v"))
+        F.struct(F.lit(name).alias("k"), F.array_position(F.col("head_fields"), name).cast("int").alias("v"))
         for name in wanted
     ])
-    found = F.filter(entries, lambda e: e["v"] > 0)
-    return heads.select("file_id", F.map_from_entries(found).alias("header_map"))
+    header_map = F.map_from_entries(F.filter(entries, lambda e: e["v"] > 0))
+    return with_head.select(
+        "file_id", "source_file", "sep", "header", "positions",
+        F.when(F.col("header"), header_map).otherwise(F.col("positions")).alias("pos"),
+        F.when(F.col("header"), F.size("head_fields")).alias("head_n"),
+    )
+
+
+def split_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS,
+                max_broadcast_files: int = 1_000_000) -> DataFrame:
+    """Every line joined with its file's layout, with a cleaned text and its fields.
+
+    Adds the file table's columns, ``text`` (line without CR, and without a
+    BOM on line 1), ``blank``, ``is_head`` (line 1 of a header file) and
+    ``fields``.  The file table has at most one row per manifest row, so it is
+    broadcast when the manifest is proven small; otherwise it is shuffle-joined.
+    """
+    table = file_table(lines, files, wanted)
+    if count_at_most(files, max_broadcast_files) is not None:
+        table = F.broadcast(table)
+    joined = lines.join(table, "file_id")
+    text = F.when(F.col("line_no") == 1, first_line_text("line")).otherwise(clean_line("line"))
+    return (
+        joined.withColumn("text", text)
+        .withColumn("blank", F.col("text") == "")
+        .withColumn("is_head", F.col("header") & (F.col("line_no") == 1))
+        .withColumn("fields", split_fields(F.col("text"), F.col("sep")))
+    )
 
 
 def parse_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS,
@@ -119,21 +164,14 @@ def parse_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANT
     unmapped fields are NULL; extra fields are ignored.  Output: file_id,
     line_no, source_file, then the wanted columns.
     """
-    layouts = file_layouts(files)
-    split = split_lines(lines, layouts, max_broadcast_files)
-    heads = header_positions(split, wanted)
-    data = (
-        split.filter(~F.col("blank") & ~(F.col("header") & (F.col("line_no") == 1)))
-        .join(broadcast_if_small(heads, max_broadcast_files), "file_id", "left")
-        .withColumn("pos", F.when(F.col("header"), F.col("header_map")).otherwise(F.col("positions")))
-        .filter(F.col("header") | (F.size(F.col("positions")) > 0))
+    split = split_lines(lines, files, wanted, max_broadcast_files)
+    data = split.filter(
+        ~F.col("blank") & ~F.col("is_head") & (F.col("header") | (F.size(F.col("positions")) > 0))
+    )
+    return data.select(
+        "file_id", "line_no", "source_file",
+        *[field_value(F.col("fields"), F.col("pos").getItem(n)).alias(n) for n in wanted],
     )
-
-    def field(name: str) -> Column:
-        p = F.col("pos").getItem(name)
-        return F.when(p >= 1, F.try_element_at(F.col("fields"), p)).alias(name)
-
-    return data.select("file_id", "line_no", "source_file", *[field(n) for n in wanted])
 
 
 def shape_report(lines: DataFrame, files: DataFrame, max_broadcast_files: int = 1_000_000) -> DataFrame:
@@ -148,10 +186,9 @@ def shape_report(lines: DataFrame, files: DataFrame, max_broadcast_files: int =
     map-side partial counts; everything else is computed on that histogram,
     whose size does not grow with the number of lines.
     """
-    split = split_lines(lines, file_layouts(files), max_broadcast_files)
-    is_head = F.col("header") & (F.col("line_no") == 1)
+    split = split_lines(lines, files, max_broadcast_files=max_broadcast_files)
     hist = split.groupBy(
-        "file_id", "header", F.size("fields").alias("n"), F.col("blank"), is_head.alias("is_head")
+        "file_id", "header", F.size("fields").alias("n"), F.col("blank"), F.col("is_head")
     ).agg(F.count("*").alias("c"))
     non_blank = hist.filter(~F.col("blank")).groupBy("file_id", "n").agg(F.sum("c").alias("c"))
     modes = non_blank.groupBy("file_id").agg(F.max(F.struct("c", "n"))["n"].alias("mode_n"))
@@ -175,21 +212,12 @@ def shape_report(lines: DataFrame, files: DataFrame, max_broadcast_files: int =
     )
 
 
-def missing_columns(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS,
-                    max_broadcast_files: int = 1_000_000) -> DataFrame:
+def missing_columns(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS) -> DataFrame:
     """Per file with lines: each wanted column found neither in its header nor its position map."""
-    layouts = file_layouts(files)
-    with_lines = layouts.join(lines.select("file_id").distinct(), "file_id", "left_semi")
-    heads = header_positions(
-        split_lines(lines.filter(F.col("line_no") == 1), layouts, max_broadcast_files), wanted
-    )
-    found = (
-        with_lines.join(heads, "file_id", "left")
-        .withColumn("pos", F.when(F.col("header"), F.col("header_map")).otherwise(F.col("positions")))
-    )
+    table = file_table(lines, files, wanted).join(lines.select("file_id").distinct(), "file_id", "left_semi")
     present = F.coalesce(F.map_contains_key(F.col("pos"), F.col("column_name")), F.lit(False))
     return (
-        found.select("file_id", "source_file", "pos",
+        table.select("file_id", "source_file", "pos",
                      F.explode(F.array(*[F.lit(n) for n in wanted])).alias("column_name"))
         .filter(~present)
         .select("file_id", "source_file", "column_name")
