@@ -10,16 +10,17 @@ Plan shape, for scale: "latest row per key" is an aggregation,
 window.  The aggregation combines map-side, so a key holding a large share
 of rows (for example all rows with a missing key part, when those are kept)
 is reduced before the shuffle instead of landing whole in one task.  Month to
-month comparisons join the kept rows to themselves on (respondent, month
-index); after deduplication each side has at most one row per respondent and
-month, so the join cannot fan out.
+month comparisons look along each respondent's kept rows (ordered by month
+index); after deduplication each respondent has at most one row per month,
+so month-to-month comparisons are a one-row look-ahead window per
+respondent, bounded by the number of survey months.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quesito.functions.columns import month_index, period_month, period_year, rate
@@ -101,12 +102,21 @@ def panel_respondent_months(raw: DataFrame) -> DataFrame:
     )
 
 
-def _next_month_pairs(kept: DataFrame, value: str) -> DataFrame:
-    """Kept rows joined to the same respondent's kept row of the following calendar month."""
-    nxt = kept.select(*[F.col(k).alias(f"n_{k}") for k in KEY], (F.col("idx") - 1).alias("n_idx"),
-                      F.col(value).alias(f"next_{value}"))
-    cond = [kept[k] == nxt[f"n_{k}"] for k in KEY] + [kept["idx"] == nxt["n_idx"]]
-    return kept.join(nxt, cond, "inner")
+def with_next_month(kept: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Kept rows with ``next_<value>`` from the same respondent's kept row of the next calendar month.
+
+    A window over each respondent's kept rows (at most one per month, so a
+    respondent's window is bounded by the number of survey months) looks one
+    row ahead; the values count only when that row is exactly one month
+    later.  This replaces a self-join: the kept rows are computed once and
+    shuffled once more, by respondent.
+    """
+    w = Window.partitionBy(*KEY).orderBy("idx")
+    follows = F.lead("idx").over(w) == F.col("idx") + 1
+    out = kept
+    for v in values:
+        out = out.withColumn(f"next_{v}", F.when(follows, F.lead(v).over(w)))
+    return out.withColumn("has_next", F.coalesce(follows, F.lit(False)))
 
 
 def symptomatic_transitions(raw: DataFrame) -> DataFrame:
@@ -114,8 +124,8 @@ def symptomatic_transitions(raw: DataFrame) -> DataFrame:
     sym = F.lit(False)
     for c in SYMPTOM_QUESTIONS:
         sym = sym | F.col(c).eqNullSafe("1")
-    kept = kept_rows(raw, list(SYMPTOM_QUESTIONS)).withColumn("sym", sym)
-    pairs = _next_month_pairs(kept.select(*KEY, "ano", "mes", "idx", "sym"), "sym")
+    kept = kept_rows(raw, list(SYMPTOM_QUESTIONS)).select(*KEY, "ano", "mes", "idx", sym.alias("sym"))
+    pairs = with_next_month(kept, ["sym"]).filter("has_next")
     return pairs.groupBy(
         "ano", "mes", F.col("sym").alias("from_symptomatic"), F.col("next_sym").alias("to_symptomatic")
     ).agg(F.count("*").alias("respondents"))
@@ -127,13 +137,11 @@ def symptom_persistence(raw: DataFrame, codebook: DataFrame) -> DataFrame:
     Grouped by month and state label (the codebook label of the row's UF).
     States are labelled after a first aggregation by raw code.
     """
-    kept = kept_rows(raw, ["B0011", "UF"]).filter(F.col("B0011") == "1")
-    nxt = kept.select(*[F.col(k).alias(f"n_{k}") for k in KEY], (F.col("idx") - 1).alias("n_idx"),
-                      F.lit(True).alias("persists"))
-    cond = [kept[k] == nxt[f"n_{k}"] for k in KEY] + [kept["idx"] == nxt["n_idx"]]
-    flagged = kept.join(nxt, cond, "left")
+    kept = kept_rows(raw, ["B0011", "UF"]).withColumn("fever", F.col("B0011").eqNullSafe("1"))
+    flagged = with_next_month(kept, ["fever"]).filter("fever")
     by_code = flagged.groupBy("ano", "mes", "UF").agg(
-        F.count("*").alias("fever_respondents"), F.count_if(F.col("persists").eqNullSafe(True)).alias("persisting")
+        F.count("*").alias("fever_respondents"),
+        F.count_if(F.col("next_fever").eqNullSafe(True)).alias("persisting"),
     )
     states = codebook.filter(F.col("variable") == "UF").select(F.col("code").alias("UF"),
                                                                F.col("label").alias("uf_sigla"))
@@ -165,17 +173,21 @@ def household_benefit_coverage(raw: DataFrame) -> DataFrame:
 def household_size_distribution(raw: DataFrame) -> DataFrame:
     """Per month, how many households have each number of kept respondents."""
     kept = kept_rows(raw)
-    homes = kept.groupBy("ano", "mes", *HOUSEHOLD_KEY).agg(F.count_distinct("A001").alias("persons"))
+    # Kept rows are unique per (respondent, month), so a household's rows in a
+    # month already carry distinct A001 values: counting rows counts persons.
+    homes = kept.groupBy("ano", "mes", *HOUSEHOLD_KEY).agg(F.count("*").alias("persons"))
     return homes.groupBy("ano", "mes", "persons").agg(F.count("*").alias("households"))
 
 
 def respondent_profile_changes(raw: DataFrame) -> DataFrame:
     """Respondents whose sex or state code differs between their kept monthly rows."""
     kept = kept_rows(raw, ["A003", "UF"])
+    # A respondent has at most one kept row per month, so its value sets are
+    # small; sets avoid the row-duplicating plan of two distinct counts.
     per = kept.groupBy(*KEY).agg(
         F.count("*").alias("months"),
-        F.count_distinct("A003").alias("sex_values"),
-        F.count_distinct("UF").alias("state_values"),
+        F.size(F.collect_set("A003")).cast("bigint").alias("sex_values"),
+        F.size(F.collect_set("UF")).cast("bigint").alias("state_values"),
     )
     return per.filter((F.col("months") >= 2) & ((F.col("sex_values") > 1) | (F.col("state_values") > 1)))
 
