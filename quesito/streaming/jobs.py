@@ -36,6 +36,13 @@ from quesito.spec import SURVEY, WANTED_COLUMNS, SurveySpec
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# How far behind the latest arrival a row may land and still be counted by
+# the watermarked jobs (daily windows, line dedup).  Files land in arrival
+# order, so any delay works for in-order input; the margin covers a landing
+# system that reorders files a little.  Rows later than this are dropped by
+# Spark as late data, so pick it to cover the worst reordering expected.
+LATENESS = "7 days"
+
 
 def read_raw_stream(spark: SparkSession, path: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -101,12 +108,13 @@ def read_period_counts(spark: SparkSession, sink: str) -> DataFrame:
     return latest_state(spark, sink, ["ano", "mes"], ["rows"])
 
 
-def daily_arrivals_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str = "1 day",
+def daily_arrivals_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str = LATENESS,
                           trigger: dict | None = None) -> StreamingQuery:
     """Rows landing per UTC day and survey period, as one-day tumbling windows of arrival time.
 
     The watermark (``delay`` behind the latest arrival seen) lets finished
     days leave the state; rows arriving in order are never behind it.
+    Windows start at 00:00 UTC whatever the session time zone.
     """
     counts = (
         with_period(raw).withWatermark("arrived_at", delay)
@@ -126,13 +134,14 @@ def read_daily_arrivals(spark: SparkSession, sink: str) -> DataFrame:
 DEDUP_COLUMNS = ["file_id", "line_no", "source_file", "arrived_at", *WANTED_COLUMNS]
 
 
-def dedup_lines_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str = "1 day",
+def dedup_lines_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str = LATENESS,
                        trigger: dict | None = None) -> StreamingQuery:
     """Each (file_id, line_no) exactly once, even when a line was ingested twice.
 
     Copies of a line share their file's arrival time, so the seen-line state
     only needs to live ``delay`` past it; the watermark then evicts it, which
-    keeps the state bounded however long the stream runs.
+    keeps the state bounded however long the stream runs (about ``delay``
+    worth of lines).
     """
     lines = (raw.select(*DEDUP_COLUMNS).withWatermark("arrived_at", delay)
              .dropDuplicatesWithinWatermark(["file_id", "line_no"]))

@@ -99,6 +99,14 @@ def test_recurate_late_periods_matches_sql_and_records_the_run(spark, sf001, tmp
     got = conform_curated(tables.read_curated(spark, store))
     assert diff(got, sf001, reference.load("recurate_late_periods")) is None
     assert curation.read_last_run(spark, state, since) > since
+    # A rerun finds no newer files and leaves the store as it is.
+    curation.recurate_late_periods(spark, raw, files, store, state, since)
+    again = conform_curated(tables.read_curated(spark, store))
+    assert diff(again, sf001, reference.load("recurate_late_periods")) is None
+    # A run stopped before recording its time is simply repeated from the same point.
+    curation.recurate_late_periods(spark, raw, files, store, f"{tmp}/fresh-state", since)
+    assert diff(conform_curated(tables.read_curated(spark, store)), sf001,
+                reference.load("recurate_late_periods")) is None
 
 
 def test_curated_partitions_register_and_count(spark, sf001, tmp):
