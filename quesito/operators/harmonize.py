@@ -15,10 +15,6 @@ from quesito.functions.columns import age_band, decode, lenient_int, period_mont
 from quesito.spec import SURVEY, SurveySpec
 
 
-class MissingPeriodError(RuntimeError):
-    """Raised when rows come from a path without ano=YYYY and mes=MM."""
-
-
 # Parsed age, computed once in its own projection: the band's CASE tests it in
 # every branch, and Catalyst keeps a non-trivial expression used many times
 # in the projection below instead of inlining it.

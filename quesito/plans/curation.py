@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +85,9 @@ def legacy_to_curated(spark: SparkSession, lines: DataFrame, files: DataFrame, d
     """
     if strict:
         missing = legacy.missing_columns(lines, files, spec.wanted)
-        found = missing.limit(1000).collect()
-        if found:
-            names = sorted({r["column_name"] for r in found})
+        # At most one row per wanted column reaches the driver.
+        names = sorted(r["column_name"] for r in missing.select("column_name").distinct().collect())
+        if names:
             raise MissingColumnsError("older files", names)
     parsed = legacy.parse_lines(lines, files, spec.wanted)
     labelled = harmonize(parsed, SOURCE_FILE, spec, keep=("file_id", "line_no"),
@@ -143,7 +144,7 @@ def read_last_run(spark: SparkSession, state_path: str, default: dt.datetime) ->
     """The recorded time of the last successful run, or ``default`` when none is recorded."""
     try:
         row = spark.read.json(state_path).agg(F.max("last_run")).first()
-    except Exception:  # no state recorded yet
+    except AnalysisException:  # nothing recorded yet: the path does not exist
         return default
     if row is None or row[0] is None:
         return default

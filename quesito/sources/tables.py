@@ -75,9 +75,10 @@ def register_table(spark: SparkSession, name: str, path: str, spec: SurveySpec =
         f"`{f.name}` {f.dataType.simpleString().upper()}" for f in spec.curated_schema()
     )
     parts = ", ".join(f"`{c}`" for c in spec.partition_columns)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-        f"PARTITIONED BY ({parts}) LOCATION '{path}'"
+        f"PARTITIONED BY ({parts}) LOCATION '{location}'"
     )
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quesito.operators.conform import MissingColumnsError, conform_curated
 from quesito.plans import curation
@@ -122,4 +121,3 @@ def test_reordered_header_is_rejected(spark, tmp):
 def test_curation_plan_has_no_python_and_no_shuffle(spark, small):
     plan = curation.curate(tables.raw_answers(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
-    assert F is not None
