@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,10 +97,11 @@ class ParquetTarget:
     schema: T.StructType = field(default_factory=SURVEY.serving_schema)
 
     def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        try:
+            spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
+        except AnalysisException:  # the folder does not exist yet
+            return False
+        return True
 
     def create(self, df: DataFrame) -> None:
         spark = df.sparkSession
