@@ -55,11 +55,34 @@ def raw_to_curated(spark: SparkSession, src: str | Sequence[str], dst: str, sep:
     return dst
 
 
-def curate_raw_table(raw: DataFrame, dst: str, spec: SurveySpec = SURVEY, strict: bool = False) -> str:
-    """Curate an already parsed raw table (strings plus a ``source_file`` column) into ``dst``."""
+def keep_latest(raw: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One raw row per ``keys`` and period: the greatest in ``order_by``.
+
+    Opt-in deduplication for raw rows that carry identifiers (for example the
+    respondent key, with arrival time, file and line as the order), applied
+    before curation drops the identifiers.  Rows are never merged otherwise:
+    identical curated rows are different people.
+    """
+    with_keys = with_period(raw)
+    rest = [c for c in raw.columns if c not in keys and c not in order_by]
+    best = F.max(F.struct(*order_by, *rest)).alias("_best")
+    kept = with_keys.groupBy(*keys, "ano", "mes").agg(best)
+    return kept.select(*keys, *[F.col("_best")[c].alias(c) for c in [*order_by, *rest]]).select(*raw.columns)
+
+
+def curate_raw_table(raw: DataFrame, dst: str, spec: SurveySpec = SURVEY, strict: bool = False,
+                     keep_latest_by: Sequence[str] | None = None,
+                     order_by: Sequence[str] = ("arrived_at", "file_id", "line_no")) -> str:
+    """Curate an already parsed raw table (strings plus a ``source_file`` column) into ``dst``.
+
+    With ``keep_latest_by`` (for example the respondent key), only the latest
+    row per key and period (by ``order_by``) is curated.
+    """
     missing = [c for c in spec.wanted if c not in raw.columns]
     if strict and missing:
         raise MissingColumnsError("source", missing)
+    if keep_latest_by:
+        raw = keep_latest(raw, keep_latest_by, order_by)
     write_curated(curate(raw, SOURCE_FILE, spec), dst, spec)
     return dst
 

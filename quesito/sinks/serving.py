@@ -84,9 +84,22 @@ class JdbcTarget:
     def replace(self, df: DataFrame) -> None:
         jdbc_reload(df, self.url, self.table, self.properties, self.batch_size, self.writers, self.isolation)
 
+    read_partitions: int | None = None
+
+    def read_options(self) -> dict[str, str]:
+        """Reader options; with ``read_partitions`` the read is split by month ranges.
+
+        Spark then opens one connection per range (rows with NULL month go to
+        the first), instead of reading the whole table through one task.
+        """
+        opts = {"url": self.url, "dbtable": self.table, **self.properties}
+        if self.read_partitions:
+            opts.update(partitionColumn="mes", lowerBound="1", upperBound="13",
+                        numPartitions=str(int(self.read_partitions)))
+        return opts
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.format("jdbc")
-                .options(**jdbc_options(self.url, self.table, self.properties)).load())
+        return spark.read.format("jdbc").options(**self.read_options()).load()
 
 
 @dataclass

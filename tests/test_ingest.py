@@ -121,3 +121,14 @@ def test_reordered_header_is_rejected(spark, tmp):
 def test_curation_plan_has_no_python_and_no_shuffle(spark, small):
     plan = curation.curate(tables.raw_answers(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_opt_in_dedup_keeps_the_latest_row_per_respondent_and_period(spark, small, tmp):
+    raw = tables.raw_answers(spark, small)
+    curation.curate_raw_table(raw, f"{tmp}/all")
+    curation.curate_raw_table(raw, f"{tmp}/kept", keep_latest_by=["UPA", "V1008", "A001"])
+    from quesito.plans import panel
+
+    expected = panel.deduplicate_respondents(raw).count()
+    assert tables.read_curated(spark, f"{tmp}/kept").count() == expected
+    assert tables.read_curated(spark, f"{tmp}/all").count() == raw.count() > expected

@@ -97,3 +97,13 @@ def test_jdbc_options_and_column_types():
     types = column_types()
     assert "uf_sigla VARCHAR(2)" in types and "escolaridade VARCHAR(40)" in types
     assert types.count("VARCHAR") == 18
+
+
+def test_jdbc_reads_can_be_split_by_month():
+    from quesito.sinks.serving import JdbcTarget
+
+    one = JdbcTarget("jdbc:postgresql://db/x", "survey.curated", {"user": "u"}).read_options()
+    assert "partitionColumn" not in one and one["user"] == "u"
+    split = JdbcTarget("jdbc:postgresql://db/x", "survey.curated", read_partitions=12).read_options()
+    assert (split["partitionColumn"], split["lowerBound"], split["upperBound"], split["numPartitions"]) == \
+        ("mes", "1", "13", "12")
