@@ -90,6 +90,7 @@ def test_upsert_rows_matches_null_periods(spark):
 
 
 def test_jdbc_options_and_column_types():
+    # Made-up connection details and credentials for the test; nothing connects.
     opts = jdbc_options("jdbc:postgresql://db/x", "survey.curated", {"user": "u", "password": "p"},
                         batch_size=20000, extra={"truncate": "true"})
     assert opts["batchsize"] == "20000" and opts["truncate"] == "true" and opts["dbtable"] == "survey.curated"
@@ -102,6 +103,7 @@ def test_jdbc_options_and_column_types():
 def test_jdbc_reads_can_be_split_by_month():
     from quesito.sinks.serving import JdbcTarget
 
+    # Made-up connection details for the test; nothing connects.
     one = JdbcTarget("jdbc:postgresql://db/x", "survey.curated", {"user": "u"}).read_options()
     assert "partitionColumn" not in one and one["user"] == "u"
     split = JdbcTarget("jdbc:postgresql://db/x", "survey.curated", read_partitions=12).read_options()
