@@ -81,7 +81,7 @@ def curated_to_serving(curated: DataFrame, target, mode: str = "append",
     elif mode == "replace":
         target.replace(fits)
     else:
-        upsert_by_period(fits.sparkSession, target, fits, spec)
+        upsert_by_period(fits.sparkSession, target, fits, spec, log)
     return LoadReport(text, total - bad, bad, quarantine_path if bad else None)
 
 
@@ -102,16 +102,21 @@ def upsert_rows(current: DataFrame, updates: DataFrame, keys=("ano", "mes"),
     return kept.unionByName(updates.select(*current.columns))
 
 
-def upsert_by_period(spark: SparkSession, target, updates: DataFrame, spec: SurveySpec = SURVEY) -> None:
+def upsert_by_period(spark: SparkSession, target, updates: DataFrame, spec: SurveySpec = SURVEY,
+                     log: Callable[[str], None] = print) -> str:
     """Replace the target's rows of every period in ``updates``; keep its other periods.
 
     The new contents are computed and written to the shared folder first, and
     the table is replaced from that copy, so the table is never emptied while
-    a plan still reads it.
+    a plan still reads it.  Returns (and logs) the staged copy's location: if
+    the replacement fails midway, loading that copy again repairs the table.
     """
     new = upsert_rows(target.read(spark).select(*spec.serving_columns), updates)
-    staged = stage(new, fresh_dir(spark, "serving-upsert"))
+    path = fresh_dir(spark, "serving-upsert")
+    staged = stage(new, path)
+    log(f"new serving contents staged at {path}")
     target.replace(staged)
+    return path
 
 
 def read_serving(spark: SparkSession, target) -> DataFrame:
