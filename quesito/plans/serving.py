@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quesito.operators.conform import conform_serving, require_columns
-from quesito.operators.quality import first_over_width, first_periods, format_audit
+from quesito.operators.quality import first_over_width, format_audit
 from quesito.spec import SURVEY, SurveySpec
 from quesito.storage import broadcast_if_small, fresh_dir, stage
 

@@ -80,6 +80,26 @@ def register_table(spark: SparkSession, name: str, path: str, spec: SurveySpec =
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY ({parts}) LOCATION '{location}'"
     )
+    registered = table_location(spark, name)
+    if registered is not None and not same_location(registered, path):
+        raise ValueError(f"table {name} is already registered over {registered}, not {path}")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location a registered table reads from."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    return None
+
+
+def same_location(a: str, b: str) -> bool:
+    """Whether two locations name the same folder (a local path may carry ``file:``)."""
+    def norm(p: str) -> str:
+        p = p.rstrip("/")
+        return p[len("file:"):] if p.startswith("file:") else p
+    return norm(a) == norm(b)

@@ -164,3 +164,11 @@ def test_stream_dedup_and_alerts(spark, odd, tmp):
     _two_waves(spark, odd, f"{tmp}/b", lambda s: jobs.late_row_alerts_stream(s, f"{tmp}/a", f"{tmp}/ck2"))
     got = spark.read.parquet(f"{tmp}/a").select(*jobs.ALERT_COLUMNS)
     assert diff(got, odd, reference.load("stream_late_row_alerts")) is None
+
+
+def test_a_name_cannot_be_registered_over_another_store(spark, small, tmp):
+    first, second = _store(spark, small, f"{tmp}/a"), _store(spark, small, f"{tmp}/b")
+    tables.register_table(spark, "curated_store_once", first)
+    tables.register_table(spark, "curated_store_once", first)
+    with pytest.raises(ValueError, match="already registered"):
+        tables.register_table(spark, "curated_store_once", second)
