@@ -92,8 +92,14 @@ def held_out_auc(curated: DataFrame, test_fraction: float = 0.25, seed: int = 7)
 
 
 def admission_risk(curated: DataFrame) -> DataFrame:
-    """Every curated response with its predicted probability of admission."""
+    """Every curated response with its predicted probability of admission.
+
+    When no response answers the admission question there is nothing to learn
+    from, and every probability is NULL.
+    """
     curated = curated.select(*CURATED_COLUMNS)
+    if training_rows(curated).isEmpty():
+        return curated.withColumn("admission_probability", F.lit(None).cast("double"))
     return fit(curated).score(curated)
 
 

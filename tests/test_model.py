@@ -43,3 +43,21 @@ def test_every_response_is_scored(spark, small):
     probs = [r[0] for r in scored.select("admission_probability").collect()]
     assert all(p is not None and 0.0 <= p <= 1.0 for p in probs)
     assert scored.columns == [*CURATED_COLUMNS, "admission_probability"]
+
+
+def test_no_answered_admissions_gives_null_scores(spark, small):
+    from pyspark.sql import functions as F
+
+    from quesito.sources import tables
+
+    cur = tables.curated_answers(spark, small).withColumn("internacao", F.lit(None).cast("string"))
+    scored = model.admission_risk(cur)
+    assert scored.filter(F.col("admission_probability").isNotNull()).count() == 0
+    assert scored.count() == cur.count()
+
+
+def test_scores_the_odd_tables(spark, odd):
+    from quesito.sources import tables
+
+    cur = tables.curated_answers(spark, odd)
+    assert model.admission_risk(cur).count() == cur.count()
