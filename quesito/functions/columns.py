@@ -11,7 +11,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quesito.spec import AGE_EDGES, AGE_LABELS, NO, YES, SYMPTOM_COLUMNS
+from quesito.spec import (AGE_EDGES, AGE_LABELS, ANSWER_CODES, AREA_CODES, EDUCATION_CODES, NO,
+                          SEX_CODES, STATE_CODES, SYMPTOM_COLUMNS, YES)
 
 # Patterns that find the period in a landing path: four digits after the first
 # "ano=" that has them, one or two digits after the first "mes=" that has one.
@@ -63,6 +64,31 @@ def decode(value: str | Column, codes: Mapping[str, str]) -> Column:
     return F.try_element_at(codebook_map(codes), _col(value).cast("string"))
 
 
+def decode_state(value: str | Column) -> Column:
+    """Two-letter state abbreviation of a numeric state code ('26' -> 'PE')."""
+    return decode(value, STATE_CODES)
+
+
+def decode_area(value: str | Column) -> Column:
+    """'Urbano' or 'Rural'."""
+    return decode(value, AREA_CODES)
+
+
+def decode_sex(value: str | Column) -> Column:
+    """'Masculino' or 'Feminino'."""
+    return decode(value, SEX_CODES)
+
+
+def decode_education(value: str | Column) -> Column:
+    """One of the seven education levels."""
+    return decode(value, EDUCATION_CODES)
+
+
+def decode_answer(value: str | Column) -> Column:
+    """'Sim', 'Não', 'Não sabe' or 'Ignorado' for a yes/no question's code."""
+    return decode(value, ANSWER_CODES)
+
+
 def lenient_int(value: str | Column) -> Column:
     """Integer from text such as '007', ' 35', '-1' or '14.9' (truncated toward zero).
 

@@ -8,10 +8,13 @@ It is one ``Project`` in the physical plan: no shuffle and no Python.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quesito.functions.columns import age_band, decode, lenient_int, period_month, period_year
+from quesito.functions.columns import (age_band, decode, decode_answer, lenient_int, period_month,
+                                       period_year)
 from quesito.spec import SURVEY, SurveySpec
 
 
@@ -84,6 +87,20 @@ def harmonize(raw: DataFrame, path_col: str = "source_file", spec: SurveySpec =
     return raw.select(*keep, ano, mes, *label_columns(raw, spec))
 
 
+def decode_answers(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """``df`` with each yes/no question column decoded and renamed (source -> target).
+
+    A source column that is absent gives a NULL target column.  All decodes
+    happen in one projection.
+    """
+    present = set(df.columns)
+    decoded = [
+        (decode_answer(F.col(f"`{src}`")) if src in present else F.lit(None).cast("string")).alias(dst)
+        for src, dst in renames.items()
+    ]
+    return df.select(*[c for c in df.columns if c not in renames], *decoded)
+
+
 def decode_labels(raw: DataFrame, spec: SurveySpec = SURVEY, keep: tuple[str, ...] = ()) -> DataFrame:
     """Only the labels (state and the label columns), without the period."""
     if spec.age_source in raw.columns:

@@ -18,6 +18,26 @@ from quesito.spec import SERVING_COLUMNS, SERVING_WIDTHS
 PERIOD = ("ano", "mes")
 
 
+# ---------------------------------------------------------------- guards
+
+
+def has_rows(df: DataFrame) -> bool:
+    """Whether ``df`` has at least one row (stops at the first row found)."""
+    return not df.isEmpty()
+
+
+def require_period(df: DataFrame) -> DataFrame:
+    """Raise before anything is written when a row lacks ano or mes; otherwise return ``df``.
+
+    A standalone check costs one extra pass (stopping at the first bad row).
+    The curation job instead fuses the same guard into its write
+    (``harmonize.guarded_period``), where it costs nothing extra.
+    """
+    if has_rows(df.filter(F.col("ano").isNull() | F.col("mes").isNull())):
+        raise ValueError("rows without ano or mes: their file paths lack ano=YYYY/mes=MM")
+    return df
+
+
 # ---------------------------------------------------------------- audits
 
 

@@ -45,6 +45,18 @@ def with_source_file(df: DataFrame, name: str = SOURCE_FILE) -> DataFrame:
     return df.withColumn(name, F.col("_metadata.file_path"))
 
 
+def read_csv_permissive(spark: SparkSession, path: str | Sequence[str], sep: str = ",",
+                        header: bool = True) -> DataFrame:
+    """Delimited files as all-string columns; no row is ever rejected.
+
+    Empty fields are NULL, short rows are padded with NULL and extra fields
+    are dropped.  Rows are tagged with their ``source_file``.
+    """
+    if header:
+        return read_csv_header(spark, path, sep)
+    return read_csv_headerless(spark, path, sep)
+
+
 def read_csv_header(spark: SparkSession, path: str | Sequence[str], sep: str = ",",
                     validate_header: bool = True) -> DataFrame:
     """All CSV files under ``path`` as string columns named by their header."""

@@ -75,3 +75,24 @@ def test_spec_codebook_equals_the_codebook_table(spark, small):
     table = {tuple(r) for r in tables.codebook(spark, small).select("variable", "code", "label", "target_column").collect()}
     assert table == set(SURVEY.codebook_rows())
     assert len(SURVEY.wanted) == 18 and len(SURVEY.curated_columns) == 20
+
+
+def test_named_decoders_and_answer_renames(spark):
+    from quesito.functions.columns import decode_area, decode_education, decode_sex, decode_state
+    from quesito.operators.harmonize import decode_answers
+
+    df = spark.createDataFrame([("26", "1", "2", "7", "1", "9")], "uf string, a string, s string, e string, b1 string, b2 string")
+    row = df.select(decode_state("uf"), decode_area("a"), decode_sex("s"), decode_education("e")).first()
+    assert tuple(row) == ("PE", "Urbano", "Feminino", "Superior completo")
+    out = decode_answers(df, {"b1": "febre", "b2": "tosse", "absent": "fadiga"})
+    assert out.columns == ["uf", "a", "s", "e", "febre", "tosse", "fadiga"]
+    assert tuple(out.select("febre", "tosse", "fadiga").first()) == ("Sim", "Ignorado", None)
+
+
+def test_standalone_period_guard(spark):
+    from quesito.operators.quality import require_period
+
+    ok = spark.createDataFrame([(2020, 7)], "ano int, mes int")
+    assert require_period(ok) is ok
+    with pytest.raises(ValueError, match="ano=YYYY"):
+        require_period(spark.createDataFrame([(2020, None)], "ano int, mes int"))

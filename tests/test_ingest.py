@@ -132,3 +132,11 @@ def test_opt_in_dedup_keeps_the_latest_row_per_respondent_and_period(spark, smal
     expected = panel.deduplicate_respondents(raw).count()
     assert tables.read_curated(spark, f"{tmp}/kept").count() == expected
     assert tables.read_curated(spark, f"{tmp}/all").count() == raw.count() > expected
+
+
+def test_permissive_reader_pads_and_cuts(spark, tmp):
+    from quesito.sources.csv import read_csv_permissive
+
+    write_csv(f"{tmp}/src/ano=2020/mes=07", "a.csv", ["UF", "A002"], [["26"], ["35", "40", "extra"], ["", "1"]])
+    rows = sorted(((r["UF"], r["A002"]) for r in read_csv_permissive(spark, f"{tmp}/src").collect()), key=str)
+    assert rows == sorted([("26", None), ("35", "40"), (None, "1")], key=str)
