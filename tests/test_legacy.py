@@ -121,3 +121,87 @@ def test_legacy_job_appends_to_the_store_and_strict_mode_names_columns(spark, sf
     assert "file_id" not in store.columns
     with pytest.raises(ValueError, match="A005"):
         curation.legacy_to_curated(spark, lines, files, f"{tmp}/store2", strict=True)
+
+
+def py_shape(lines, files):
+    layout = py_layout(files)
+    per = {}
+    for r in lines:
+        per.setdefault(r["file_id"], []).append((r["line_no"], r["line"]))
+    out = {}
+    for fid, items in per.items():
+        sep, header, _ = layout[fid]
+        counts = []
+        for no, line in sorted(items):
+            t = line[:-1] if line.endswith("\r") else line
+            if no == 1:
+                t = t.lstrip("﻿")
+            counts.append((no, t == "", len(py_fields(t, sep))))
+        if header:
+            expected = next((n for no, _, n in counts if no == 1), None)
+        else:
+            hist = Counter(n for _, blank, n in counts if not blank)
+            expected = max(hist.items(), key=lambda kv: (kv[1], kv[0]))[0] if hist else None
+        data = [(no, n) for no, blank, n in counts if not blank and not (header and no == 1)]
+        out[fid] = (header, expected, len(data), sum(1 for _, b, _ in counts if b),
+                    sum(1 for _, n in data if n < expected), sum(1 for _, n in data if n > expected))
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_shape_report_and_missing_columns_match_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    lines, files = tables.raw_lines(spark, root), tables.landed_files(spark, root)
+    got = {r["file_id"]: (r["header"], r["expected_fields"], r["data_lines"], r["blank_lines"],
+                          r["short_lines"], r["long_lines"])
+           for r in legacy.shape_report(lines, files).collect()}
+    line_rows, file_rows = lines.collect(), files.collect()
+    assert got == py_shape(line_rows, file_rows)
+
+    layout = py_layout(file_rows)
+    firsts = {r["file_id"]: r["line"] for r in line_rows if r["line_no"] == 1}
+    want = set()
+    for fid in {r["file_id"] for r in line_rows}:
+        sep, header, pos = layout[fid]
+        if header:
+            t = firsts.get(fid, "")
+            t = (t[:-1] if t.endswith("\r") else t).lstrip("﻿")
+            found = set(py_fields(t, sep))
+        else:
+            found = set(pos or {})
+        want |= {(fid, c) for c in WANTED_COLUMNS if c not in found}
+    got_missing = {(r["file_id"], r["column_name"]) for r in legacy.missing_columns(lines, files).collect()}
+    assert got_missing == want
+
+
+def test_legacy_labels_match_python(spark, odd):
+    from quesito.spec import AGE_EDGES, AGE_LABELS, SURVEY
+
+    import re
+
+    lines, files = tables.raw_lines(spark, odd), tables.landed_files(spark, odd)
+    got = Counter(tuple(r) for r in curation.legacy_to_curated(spark, lines, files).collect())
+    sources = {r["file_id"]: r["source_file"] for r in files.collect()}
+    order = list(WANTED_COLUMNS)
+
+    def age(v):
+        if v is None or not re.match(r"^ *[+-]?[0-9]+(\.[0-9]*)? *$", v):
+            return None
+        n = int(re.match(r"^ *([+-]?[0-9]+)", v).group(1))
+        return n if -(2 ** 31) <= n < 2 ** 31 else None
+
+    def band(a):
+        if a is None:
+            return None
+        return next((lab for edge, lab in zip(AGE_EDGES, AGE_LABELS) if a < edge), AGE_LABELS[-1])
+
+    want = Counter()
+    for fid, no, *vals in py_parse(lines.collect(), files.collect()):
+        raw = dict(zip(order, vals))
+        path = sources[fid]
+        y, m = re.search(r"ano=([0-9]{4})", path), re.search(r"mes=([0-9]{1,2})", path)
+        labels = {t: codes.get(raw[v]) for v, (t, codes) in SURVEY.codebooks.items()}
+        labels["faixa_idade"] = band(age(raw["A002"]))
+        want[(fid, no, int(y.group(1)) if y else None, int(m.group(1)) if m else None,
+              *[labels[c] for c in SURVEY.curated_columns[2:]])] += 1
+    assert got == want
