@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quesito.operators.conform import MissingColumnsError, conform_curated
 from quesito.operators.harmonize import harmonize
+from quesito.plans.panel import latest_per_key
 from quesito.sinks.files import append_partitions, overwrite_partitions
 from quesito.sources import legacy, tables
 from quesito.sources.csv import SOURCE_FILE, read_raw
@@ -63,11 +64,13 @@ def keep_latest(raw: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     before curation drops the identifiers.  Rows are never merged otherwise:
     identical curated rows are different people.
     """
-    with_keys = with_period(raw)
     rest = [c for c in raw.columns if c not in keys and c not in order_by]
-    best = F.max(F.struct(*order_by, *rest)).alias("_best")
-    kept = with_keys.groupBy(*keys, "ano", "mes").agg(best)
-    return kept.select(*keys, *[F.col("_best")[c].alias(c) for c in [*order_by, *rest]]).select(*raw.columns)
+    # Raw files carry their own "Ano" column; names resolve case-insensitively,
+    # so the period is keyed under names that cannot collide with it.
+    keyed = (raw.withColumn("_period_year", period_year(SOURCE_FILE))
+             .withColumn("_period_month", period_month(SOURCE_FILE)))
+    kept = latest_per_key(keyed, [*keys, "_period_year", "_period_month"], order_by, rest)
+    return kept.select(*raw.columns)
 
 
 def curate_raw_table(raw: DataFrame, dst: str, spec: SurveySpec = SURVEY, strict: bool = False,

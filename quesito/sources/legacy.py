@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quesito.spec import WANTED_COLUMNS
 from quesito.storage import count_at_most
 
-BOM = "﻿"
+BOM = "\ufeff"
 # Split only at delimiters followed by an even number of double quotes, i.e. outside quotes.
 OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
 

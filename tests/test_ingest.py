@@ -140,3 +140,10 @@ def test_permissive_reader_pads_and_cuts(spark, tmp):
     write_csv(f"{tmp}/src/ano=2020/mes=07", "a.csv", ["UF", "A002"], [["26"], ["35", "40", "extra"], ["", "1"]])
     rows = sorted(((r["UF"], r["A002"]) for r in read_csv_permissive(spark, f"{tmp}/src").collect()), key=str)
     assert rows == sorted([("26", None), ("35", "40"), (None, "1")], key=str)
+
+
+def test_opt_in_dedup_returns_raw_rows_unchanged(spark, small):
+    raw = tables.raw_answers(spark, small)
+    kept = curation.keep_latest(raw, ["UPA", "V1008", "A001"], ["arrived_at", "file_id", "line_no"])
+    assert kept.schema == raw.schema
+    assert kept.subtract(raw).count() == 0

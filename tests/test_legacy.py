@@ -47,7 +47,7 @@ def py_parse(lines, files):
         for no, line in items:
             t = line[:-1] if line.endswith("\r") else line
             if no == 1:
-                t = t.lstrip("﻿")
+                t = t.lstrip("\ufeff")
             texts[no] = t
         if header:
             names = py_fields(texts.get(1, ""), sep)
@@ -90,7 +90,7 @@ def test_invented_layouts(spark):
          (4, "/l/ano=2020/mes=08/d.csv", "|", None, "{}")],
         "file_id long, source_file string, delimiter string, has_header string, index_map string")
     lines = spark.createDataFrame(
-        [(1, 1, "﻿UF;A002;B0011\r"), (1, 2, '"26";" 35";1\r'), (1, 3, "\r"), (1, 4, "35"),
+        [(1, 1, "\ufeffUF;A002;B0011\r"), (1, 2, '"26";" 35";1\r'), (1, 3, "\r"), (1, 4, "35"),
          (1, 5, '"a;b";7;2;9;9'),
          (2, 1, "40\t43\tx"), (2, 2, ""), (2, 3, "12"),
          (3, 1, "26,1"), (4, 1, "a005|UF"), (4, 2, "5|53")],
@@ -135,7 +135,7 @@ def py_shape(lines, files):
         for no, line in sorted(items):
             t = line[:-1] if line.endswith("\r") else line
             if no == 1:
-                t = t.lstrip("﻿")
+                t = t.lstrip("\ufeff")
             counts.append((no, t == "", len(py_fields(t, sep))))
         if header:
             expected = next((n for no, _, n in counts if no == 1), None)
@@ -165,7 +165,7 @@ def test_shape_report_and_missing_columns_match_python(spark, request, which):
         sep, header, pos = layout[fid]
         if header:
             t = firsts.get(fid, "")
-            t = (t[:-1] if t.endswith("\r") else t).lstrip("﻿")
+            t = (t[:-1] if t.endswith("\r") else t).lstrip("\ufeff")
             found = set(py_fields(t, sep))
         else:
             found = set(pos or {})
