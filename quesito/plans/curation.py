@@ -182,6 +182,15 @@ def record_last_run(spark: SparkSession, state_path: str, when: dt.datetime) ->
         .write.mode("overwrite").json(state_path)
 
 
+def touched_periods(files: DataFrame, since: dt.datetime) -> DataFrame:
+    """Distinct (ano, mes) of the files landed at or after ``since``."""
+    return (
+        files.filter(F.col("landed_at") >= F.lit(since))
+        .select(period_year("source_file").alias("ano"), period_month("source_file").alias("mes"))
+        .dropna().distinct()
+    )
+
+
 def recurate_late_periods(spark: SparkSession, raw: DataFrame, files: DataFrame, store: str,
                           state_path: str, since: dt.datetime, spec: SurveySpec = SURVEY) -> str:
     """Re-curate in full every period touched by files landed since the last run.
@@ -193,12 +202,7 @@ def recurate_late_periods(spark: SparkSession, raw: DataFrame, files: DataFrame,
     batch produces are replaced.
     """
     started = dt.datetime.now(dt.timezone.utc)
-    last = read_last_run(spark, state_path, since)
-    touched = (
-        files.filter(F.col("landed_at") >= F.lit(last))
-        .select(period_year("source_file").alias("ano"), period_month("source_file").alias("mes"))
-        .dropna().distinct()
-    )
+    touched = touched_periods(files, read_last_run(spark, state_path, since))
     batch = with_period(raw).join(broadcast_if_small(touched, 100_000), ["ano", "mes"], "left_semi")
     write_curated(curate(batch.drop("ano", "mes"), SOURCE_FILE, spec), store, spec)
     record_last_run(spark, state_path, started)
