@@ -109,3 +109,24 @@ def test_jdbc_reads_can_be_split_by_month():
     split = JdbcTarget("jdbc:postgresql://db/x", "survey.curated", read_partitions=12).read_options()
     assert (split["partitionColumn"], split["lowerBound"], split["upperBound"], split["numPartitions"]) == \
         ("mes", "1", "13", "12")
+
+
+def test_rollup_has_an_overall_row_for_an_empty_store(spark, small):
+    from quesito.plans.reports import counts_rollup_state_month
+
+    rows = counts_rollup_state_month(tables.curated_answers(spark, small).limit(0)).collect()
+    assert [(r["level"], r["ano"], r["mes"], r["uf_sigla"], r["responses"]) for r in rows] == \
+        [("all", None, None, None, 0)]
+
+
+def test_rollup_levels_add_up(spark, odd):
+    from quesito.plans.reports import counts_rollup_state_month
+
+    rows = counts_rollup_state_month(tables.curated_answers(spark, odd)).collect()
+    total = [r["responses"] for r in rows if r["level"] == "all"]
+    months = {(r["ano"], r["mes"]): r["responses"] for r in rows if r["level"] == "month"}
+    states = {}
+    for r in rows:
+        if r["level"] == "state":
+            states[(r["ano"], r["mes"])] = states.get((r["ano"], r["mes"]), 0) + r["responses"]
+    assert states == months and total == [sum(months.values())]
