@@ -42,3 +42,15 @@ def test_legacy_lines_join_a_broadcast_file_table(spark, small):
     plan = plan_of(legacy.parse_lines(tables.raw_lines(spark, small), tables.landed_files(spark, small)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "Python" not in plan
+
+
+def test_partitioned_write_rebalances_on_the_partition_columns(spark, small):
+    from pyspark.sql import functions as F
+
+    from quesito.plans.curation import curate
+
+    cur = curate(tables.raw_answers(spark, small))
+    plan = cur.hint("rebalance", *[F.col(c) for c in ("ano", "mes", "uf_sigla")])._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "Python" not in plan
+    assert len(scanned_columns(plan)) == 1 and len(scanned_columns(plan)[0]) == 19
