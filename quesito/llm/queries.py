@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quesito.llm import bpe, language, leaks, passages, simhash
+from quesito.llm import bpe, chats, language, leaks, passages, rules, simhash
 
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -64,3 +64,13 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how many characters differ."""
     return leaks.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    return rules.judge_documents(_table(spark, root, "documents").select("doc_id", "source", "text"))
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that is no beginning of a longer one, as one training text."""
+    return chats.render_conversations(_table(spark, root, "conversations"))
