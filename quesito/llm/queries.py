@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quesito.llm import bpe, chats, language, leaks, passages, rules, simhash
+from quesito.llm import bpe, chats, language, leaks, passages, rules, simhash, trees
 
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -74,3 +74,8 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every logged conversation that is no beginning of a longer one, as one training text."""
     return chats.render_conversations(_table(spark, root, "conversations"))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from the labelled ones."""
+    return trees.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
