@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quesito.llm import bpe, chats, language, leaks, passages, rules, simhash, trees
+from quesito.llm import bpe, chats, language, leaks, likelihood, pages, passages, rules, simhash, trees
 
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -33,11 +33,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every web page, from its text, the markup's declaration, the address suffix and the host."""
     host = F.lower(F.regexp_extract(F.col("url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    pages = _table(spark, root, "pages").select(
+    web = _table(spark, root, "pages").select(
         "page_id", F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ").alias("text"),
         F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z-]+)", 1).alias("declared"),
         F.nullif(host, F.lit("")).alias("host"), F.regexp_extract(host, r"\.([a-z]+)$", 1).alias("suffix"))
-    told = language.identify_language(pages, F.col("text"), key=F.col("page_id"), declared=F.col("declared"),
+    told = language.identify_language(web, F.col("text"), key=F.col("page_id"), declared=F.col("declared"),
                                       host=F.col("host"), suffix=F.col("suffix"))
     return told.select("page_id", F.col("language.code").alias("language"), F.col("language.confidence").alias("confidence"),
                        F.col("language.accepted").alias("kept"))
@@ -79,3 +79,14 @@ def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each document is of good quality, learned from the labelled ones."""
     return trees.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the corpus, and under word counts alone."""
+    return likelihood.score_documents(_table(spark, root, "documents"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, without menus, notices, comments and the like."""
+    found = pages.extract_main_text(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
