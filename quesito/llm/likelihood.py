@@ -61,6 +61,20 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words of ``counts`` from some frequency on, at most ``most`` of them.
+
+    The frequency is read off a small histogram, so nothing is sorted.
+    """
+    step = F.floor(8 * F.log2("n")).cast("int")
+    chosen, least = 0, None
+    for level, n in sorted(counts.groupBy(step.alias("level")).count().collect(), reverse=True):  # a few hundred levels
+        if chosen + n > most:
+            break
+        chosen, least = chosen + n, level
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
 class WordScorer:
     """Scores texts by network and counts, as far as the table of frequent words reaches."""
 
@@ -115,7 +129,7 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     counts = storage.stage(count_words(training.select("t")), f"{folder}/counts")
     ends = training.count()
     n_words, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(TABLE).toArrow()
+    top = frequent_words(counts, TABLE).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, top_counts = top["word"].to_pylist(), top["n"].to_numpy()
     in_network = int(top_counts[:VOCABULARY].sum())
     scorer = WordScorer(words, top_counts, ends, n_words - in_network)
