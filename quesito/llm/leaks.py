@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quesito.llm.frames import free_name
 
-ERROR_SHARE = 0.06
+ERROR_SHARE = 0.08
 LEAST_CHARS = 30
 BLOCK_CHARS = 8_000_000
 
