@@ -175,7 +175,7 @@ def token_text(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
 
     def run(arrays: pa.Array) -> pa.Array:
         pairs = _loaded(name)
-        return pa.array([None if x is None else pairs.decode(x) for x in arrays.to_pylist()], pa.string())
+        return pa.array([pairs.decode(x.values.to_pylist()) if x.is_valid else None for x in arrays], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
