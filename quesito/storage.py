@@ -46,6 +46,30 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """The Hadoop path behind ``path`` and its file system."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, the same text for every way to write it."""
+    located, system = _located(spark, path)
+    return system.makeQualified(located).toString().rstrip("/")
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with anything in it."""
+    located, system = _located(spark, path)
+    return system.exists(located) and len(system.listStatus(located)) > 0
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with ``fresh_dir``."""
+    located, system = _located(spark, path)
+    system.delete(located, True)
+
+
 def count_at_most(df: DataFrame, limit: int) -> int | None:
     """Row count of ``df`` when it has at most ``limit`` rows, else None.
 

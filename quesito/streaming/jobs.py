@@ -16,8 +16,11 @@ Exactly-once output comes from the sink:
   overwriting it on replay; the current result is the latest row per key
   (``latest_state``).
 
-State size: period counts keep one row per (year, month); daily windows and
-line dedup drop state once the arrival-time watermark passes it.
+Files may land in any order: no job drops a row for arriving late.  State
+size: period counts keep one row per (year, month), daily windows one per day
+and period.  Line dedup keeps one small entry per line seen, unless the caller
+sets a ``delay`` after which lines may be forgotten; ``run_to_end`` then fails
+if Spark dropped a row that came later than that.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quesito import storage
 from quesito.functions.columns import lag_days, period_month, period_year
 from quesito.operators.conform import conform_curated
 from quesito.operators.harmonize import harmonize
@@ -36,13 +40,6 @@ from quesito.spec import SURVEY, WANTED_COLUMNS, SurveySpec
 
 AVAILABLE_NOW = {"availableNow": True}
 
-# How far behind the latest arrival a row may land and still be counted by
-# the watermarked jobs (daily windows, line dedup).  Files land in arrival
-# order, so any delay works for in-order input; the margin covers a landing
-# system that reorders files a little.  Rows later than this are dropped by
-# Spark as late data, so pick it to cover the worst reordering expected.
-LATENESS = "7 days"
-
 
 def read_raw_stream(spark: SparkSession, path: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,8 +64,13 @@ def curate_stream(raw: DataFrame, store: str, checkpoint: str, trigger: dict | N
 
     Stateless: one projection per micro-batch.  Late rows go to their own
     period's partition.  A row without a period fails the batch before it
-    commits.
+    commits.  ``store`` must be new or written by streams only: readers of a
+    stream's store see only the files in its log, so files that a batch job
+    wrote there would vanish.  Such a store is refused.
     """
+    spark = raw.sparkSession
+    if storage.has_files(spark, store) and not storage.has_files(spark, f"{store.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{store} holds files that no stream wrote; give the stream a store of its own")
     curated = conform_curated(harmonize(raw, "source_file", spec), spec)
     writer = (curated.writeStream.format("parquet").outputMode("append")
               .option("path", store).option("checkpointLocation", checkpoint)
@@ -108,17 +110,14 @@ def read_period_counts(spark: SparkSession, sink: str) -> DataFrame:
     return latest_state(spark, sink, ["ano", "mes"], ["rows"])
 
 
-def daily_arrivals_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str = LATENESS,
-                          trigger: dict | None = None) -> StreamingQuery:
+def daily_arrivals_stream(raw: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Rows landing per UTC day and survey period, as one-day tumbling windows of arrival time.
 
-    The watermark (``delay`` behind the latest arrival seen) lets finished
-    days leave the state; rows arriving in order are never behind it.
-    Windows start at 00:00 UTC whatever the session time zone.
+    No watermark: a file that lands after newer ones still counts for its own
+    day.  Windows start at 00:00 UTC whatever the session time zone.
     """
     counts = (
-        with_period(raw).withWatermark("arrived_at", delay)
-        .groupBy(F.window("arrived_at", "1 day"), "ano", "mes")
+        with_period(raw).groupBy(F.window("arrived_at", "1 day"), "ano", "mes")
         .agg(F.count("*").alias("rows"))
         .select(F.col("window.start").alias("window_start"), "ano", "mes", "rows")
     )
@@ -134,17 +133,20 @@ def read_daily_arrivals(spark: SparkSession, sink: str) -> DataFrame:
 DEDUP_COLUMNS = ["file_id", "line_no", "source_file", "arrived_at", *WANTED_COLUMNS]
 
 
-def dedup_lines_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str = LATENESS,
+def dedup_lines_stream(raw: DataFrame, sink: str, checkpoint: str, delay: str | None = None,
                        trigger: dict | None = None) -> StreamingQuery:
     """Each (file_id, line_no) exactly once, even when a line was ingested twice.
 
-    Copies of a line share their file's arrival time, so the seen-line state
-    only needs to live ``delay`` past it; the watermark then evicts it, which
-    keeps the state bounded however long the stream runs (about ``delay``
-    worth of lines).
+    By default every line seen stays in the checkpointed state, so copies are
+    found however late they land.  With ``delay`` (such as "7 days") lines are
+    forgotten once arrivals are that much newer, which bounds the state.  Set
+    it only if no file lands later than that: Spark drops rows behind it.
     """
-    lines = (raw.select(*DEDUP_COLUMNS).withWatermark("arrived_at", delay)
-             .dropDuplicatesWithinWatermark(["file_id", "line_no"]))
+    lines = raw.select(*DEDUP_COLUMNS)
+    if delay is None:
+        lines = lines.dropDuplicates(["file_id", "line_no"])
+    else:
+        lines = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["file_id", "line_no"])
     writer = (lines.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
@@ -166,7 +168,10 @@ def late_row_alerts_stream(raw: DataFrame, sink: str, checkpoint: str, max_lag_d
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now run to finish; re-raise its failure."""
+    """Wait for an available-now run to finish; re-raise its failure, and fail if late rows were dropped."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows landed later than the stream's delay allows and were dropped")

@@ -1,9 +1,12 @@
-"""Streaming state stays bounded: deduplication forgets lines once the watermark passes them."""
+"""Streams lose no late file, and deduplication forgets lines only when told to."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from quesito.sources import tables
 from quesito.streaming import jobs
 
@@ -15,7 +18,7 @@ def test_dedup_state_is_evicted_behind_the_watermark(spark, small, tmp):
     for i, wave in enumerate([raw.filter(raw.arrived_at < cut), raw.filter(raw.arrived_at >= cut)]):
         wave.write.parquet(f"{tmp}/landing/w{i}")
         query = jobs.dedup_lines_stream(jobs.read_raw_stream(spark, f"{tmp}/landing", raw.schema),
-                                        f"{tmp}/sink", f"{tmp}/ck")
+                                        f"{tmp}/sink", f"{tmp}/ck", delay="7 days")
         jobs.run_to_end(query)
         last = query.recentProgress[-1]
     kept_state = last["stateOperators"][0]["numRowsTotal"]
@@ -23,3 +26,34 @@ def test_dedup_state_is_evicted_behind_the_watermark(spark, small, tmp):
     assert kept_state <= recent.select("file_id", "line_no").distinct().count()
     assert kept_state < raw.select("file_id", "line_no").distinct().count()
     assert spark.read.parquet(f"{tmp}/sink").count() == raw.select("file_id", "line_no").distinct().count()
+
+
+def newest_first(spark, root, tmp, start):
+    """Run a stream over the newest rows, stop it, and go on after the oldest have landed."""
+    raw = tables.raw_answers(spark, root)
+    cut = raw.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    for i, wave in enumerate([raw.filter(raw.arrived_at >= cut), raw.filter(raw.arrived_at < cut)]):
+        wave.write.parquet(f"{tmp}/landing/w{i}")
+        jobs.run_to_end(start(jobs.read_raw_stream(spark, f"{tmp}/landing", raw.schema)))
+    return raw
+
+
+def test_old_files_that_land_last_are_kept(spark, small, tmp):
+    raw = newest_first(spark, small, f"{tmp}/a", lambda s: jobs.dedup_lines_stream(s, f"{tmp}/lines", f"{tmp}/ck1"))
+    lines = spark.read.parquet(f"{tmp}/lines")
+    assert lines.count() == raw.select("file_id", "line_no").distinct().count() == lines.select("file_id", "line_no").distinct().count()
+    newest_first(spark, small, f"{tmp}/b", lambda s: jobs.daily_arrivals_stream(s, f"{tmp}/days", f"{tmp}/ck2"))
+    assert jobs.read_daily_arrivals(spark, f"{tmp}/days").agg(F.sum("rows")).first()[0] == raw.count()
+
+
+def test_rows_behind_a_chosen_delay_raise(spark, small, tmp):
+    with pytest.raises(RuntimeError, match="landed later"):
+        newest_first(spark, small, tmp, lambda s: jobs.dedup_lines_stream(s, f"{tmp}/lines", f"{tmp}/ck", delay="1 day"))
+
+
+def test_a_stream_refuses_a_store_with_batch_files(spark, small, tmp):
+    raw = tables.raw_answers(spark, small)
+    raw.limit(3).write.parquet(f"{tmp}/landing")
+    tables.curated_answers(spark, small).write.partitionBy("ano", "mes", "uf_sigla").parquet(f"{tmp}/store")
+    with pytest.raises(ValueError, match="store of its own"):
+        jobs.curate_stream(jobs.read_raw_stream(spark, f"{tmp}/landing", raw.schema), f"{tmp}/store", f"{tmp}/ck")
