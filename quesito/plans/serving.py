@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quesito.operators.conform import conform_serving, require_columns
 from quesito.operators.quality import first_over_width, format_audit
 from quesito.spec import SURVEY, SurveySpec
-from quesito.storage import broadcast_if_small, fresh_dir, stage
+from quesito.storage import broadcast_if_small, discard, fresh_dir, stage
 
 
 @dataclass
@@ -63,36 +63,39 @@ def curated_to_serving(curated: DataFrame, target, mode: str = "append",
     (empty the table keeping its definition, then load) or 'upsert' (replace
     only the periods present in the curated rows).  Widths are checked before
     the table is touched; over-width rows are written to ``quarantine_path``
-    (when given) instead of being loaded.
+    (by default a new folder under the shared one) instead of being loaded.
+    The quarantine is partitioned by period.  Like the table, it gets the rows
+    again when an append is repeated; the other modes replace its periods.
     """
     if mode not in ("append", "replace", "upsert"):
         raise ValueError(f"unknown load mode {mode!r}")
     tagged = prepare(curated, spec)
     text, total, bad = audit(tagged)
     log(text)
-    if bad:
-        log(f"{bad} rows exceed a serving column width and are quarantined")
     fits = tagged.filter(F.col("failed_column").isNull()).drop("failed_column")
-    if bad and quarantine_path:
-        tagged.filter(F.col("failed_column").isNotNull()).write.mode("append").parquet(quarantine_path)
+    if bad:
+        quarantine_path = quarantine_path or fresh_dir(curated.sparkSession, "over-width")
+        (tagged.filter(F.col("failed_column").isNotNull()).write.partitionBy("ano", "mes")
+         .option("partitionOverwriteMode", "dynamic").mode("append" if mode == "append" else "overwrite").parquet(quarantine_path))
+        log(f"{bad} rows exceed a serving column width and are quarantined in {quarantine_path}")
     target.create(fits)
     if mode == "append":
         target.append(fits)
     elif mode == "replace":
         target.replace(fits)
     else:
-        upsert_by_period(fits.sparkSession, target, fits, spec, log)
+        upsert_by_period(fits.sparkSession, target, fits, spec, log, periods=tagged)
     return LoadReport(text, total - bad, bad, quarantine_path if bad else None)
 
 
 def upsert_rows(current: DataFrame, updates: DataFrame, keys=("ano", "mes"),
-                max_broadcast_keys: int = 100_000) -> DataFrame:
-    """Rows of ``current`` whose key is absent from ``updates``, plus all of ``updates``.
+                max_broadcast_keys: int = 100_000, replaced: DataFrame | None = None) -> DataFrame:
+    """Rows of ``current`` whose key is absent from ``replaced`` (default ``updates``), plus all of ``updates``.
 
     Keys compare NULL-safely.  The distinct update keys (one row per period)
     are broadcast after a size check; otherwise the anti join shuffles.
     """
-    ukeys = updates.select(*keys).distinct()
+    ukeys = (updates if replaced is None else replaced).select(*keys).distinct()
     ukeys = broadcast_if_small(ukeys.select(*[F.col(k).alias(f"_u_{k}") for k in keys]), max_broadcast_keys)
     cond = None
     for k in keys:
@@ -103,21 +106,18 @@ def upsert_rows(current: DataFrame, updates: DataFrame, keys=("ano", "mes"),
 
 
 def upsert_by_period(spark: SparkSession, target, updates: DataFrame, spec: SurveySpec = SURVEY,
-                     log: Callable[[str], None] = print) -> str:
-    """Replace the target's rows of every period in ``updates``; keep its other periods.
+                     log: Callable[[str], None] = print, periods: DataFrame | None = None) -> None:
+    """Replace the target's rows of every period in ``periods`` (default ``updates``); keep its other periods.
 
-    The new contents are computed and written to the shared folder first, and
+    A period that has no row in ``updates`` ends empty.  The new contents are computed and written to the shared folder first, and
     the table is replaced from that copy, so the table is never emptied while
-    a plan still reads it.  Returns (and logs) the staged copy's location: if
-    the replacement fails midway, loading that copy again repairs the table.
+    a plan still reads it.  The staged copy's location is logged: if the
+    replacement fails midway, loading that copy again repairs the table.
+    After success the copy is deleted.
     """
-    new = upsert_rows(target.read(spark).select(*spec.serving_columns), updates)
+    new = upsert_rows(target.read(spark).select(*spec.serving_columns), updates, replaced=periods)
     path = fresh_dir(spark, "serving-upsert")
     staged = stage(new, path)
     log(f"new serving contents staged at {path}")
     target.replace(staged)
-    return path
-
-
-def read_serving(spark: SparkSession, target) -> DataFrame:
-    return target.read(spark)
+    discard(spark, path)

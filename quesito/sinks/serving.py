@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 from quesito.spec import SERVING_WIDTHS, SURVEY
 
 
+#: An encrypted connection or none; every setting can be overridden by the caller's properties.
+ENCRYPTED = {"ssl": "true", "sslmode": "require"}
+
+
 def column_types(widths: Mapping[str, int] = SERVING_WIDTHS) -> str:
     """``createTableColumnTypes`` text: bounded VARCHAR for each text column."""
     return ", ".join(f"{c} VARCHAR({n})" for c, n in widths.items())
@@ -31,8 +35,11 @@ def column_types(widths: Mapping[str, int] = SERVING_WIDTHS) -> str:
 def jdbc_options(url: str, table: str, properties: Mapping[str, str] | None = None,
                  batch_size: int = 20_000, isolation: str = "READ_COMMITTED",
                  extra: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Writer options for a JDBC load; credentials come from ``properties``, never from code."""
-    opts = {"url": url, "dbtable": table, "batchsize": str(int(batch_size)),
+    """Writer options for a JDBC load; credentials come from ``properties``, never from code.
+
+    Connections are encrypted unless ``properties`` say otherwise.
+    """
+    opts = {**ENCRYPTED, "url": url, "dbtable": table, "batchsize": str(int(batch_size)),
             "isolationLevel": isolation}
     opts.update({k: str(v) for k, v in (properties or {}).items()})
     opts.update({k: str(v) for k, v in (extra or {}).items()})
@@ -92,7 +99,7 @@ class JdbcTarget:
         Spark then opens one connection per range (rows with NULL month go to
         the first), instead of reading the whole table through one task.
         """
-        opts = {"url": self.url, "dbtable": self.table, **self.properties}
+        opts = {**ENCRYPTED, "url": self.url, "dbtable": self.table, **self.properties}
         if self.read_partitions:
             opts.update(partitionColumn="mes", lowerBound="1", upperBound="13",
                         numPartitions=str(int(self.read_partitions)))

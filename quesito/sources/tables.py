@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quesito.operators.conform import require_columns
 from quesito.spec import SURVEY, SurveySpec
+from quesito.storage import qualified
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,8 +56,8 @@ def serving_rows(spark: SparkSession, root: str) -> DataFrame:
 def read_curated(spark: SparkSession, path: str, spec: SurveySpec = SURVEY) -> DataFrame:
     """The partitioned curated store, with year, month and state from its folders.
 
-    The schema is checked on what Parquet and partition discovery infer (so a
-    missing column is reported, not hidden), then cast to the curated types.
+    The schema is checked on what Parquet and partition discovery infer, so a
+    missing column is reported, not hidden.
     Filters on ano, mes or uf_sigla prune whole folders.
     """
     df = spark.read.option("basePath", path).parquet(path)
@@ -81,7 +82,7 @@ def register_table(spark: SparkSession, name: str, path: str, spec: SurveySpec =
         f"PARTITIONED BY ({parts}) LOCATION '{location}'"
     )
     registered = table_location(spark, name)
-    if registered is not None and not same_location(registered, path):
+    if registered is not None and qualified(spark, registered) != qualified(spark, path):
         raise ValueError(f"table {name} is already registered over {registered}, not {path}")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
@@ -95,11 +96,3 @@ def table_location(spark: SparkSession, name: str) -> str | None:
         if r["col_name"] == "Location":
             return r["data_type"]
     return None
-
-
-def same_location(a: str, b: str) -> bool:
-    """Whether two locations name the same folder (a local path may carry ``file:``)."""
-    def norm(p: str) -> str:
-        p = p.rstrip("/")
-        return p[len("file:"):] if p.startswith("file:") else p
-    return norm(a) == norm(b)

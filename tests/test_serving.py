@@ -95,6 +95,8 @@ def test_jdbc_options_and_column_types():
                         batch_size=20000, extra={"truncate": "true"})
     assert opts["batchsize"] == "20000" and opts["truncate"] == "true" and opts["dbtable"] == "survey.curated"
     assert opts["isolationLevel"] == "READ_COMMITTED"
+    assert (opts["ssl"], opts["sslmode"]) == ("true", "require")
+    assert jdbc_options("jdbc:x", "t", {"sslmode": "verify-full"})["sslmode"] == "verify-full"
     types = column_types()
     assert "uf_sigla VARCHAR(2)" in types and "escolaridade VARCHAR(40)" in types
     assert types.count("VARCHAR") == 18
@@ -130,3 +132,28 @@ def test_rollup_levels_add_up(spark, odd):
         if r["level"] == "state":
             states[(r["ano"], r["mes"])] = states.get((r["ano"], r["mes"]), 0) + r["responses"]
     assert states == months and total == [sum(months.values())]
+
+
+def test_a_period_of_over_width_rows_ends_empty_and_is_quarantined_once(spark, tmp):
+    cols = ", ".join(f"{c} string" if c not in ("ano", "mes") else f"{c} int" for c in SERVING_COLUMNS)
+    # Made-up rows: month 7 comes again with a state code that is too long.
+    row = lambda month, state: tuple(["Urbano"] + [None] * 16 + [2020, month, state])
+    target = ParquetTarget(f"{tmp}/serving")
+    curated_to_serving(spark.createDataFrame([row(7, "SP"), row(8, "SP")], cols), target, log=lambda _: None)
+    wide = spark.createDataFrame([row(7, "SPX")], cols)
+    for _ in range(2):
+        curated_to_serving(wide, target, "upsert", quarantine_path=f"{tmp}/q", log=lambda _: None)
+    assert [r["mes"] for r in target.read(spark).collect()] == [8]
+    assert spark.read.parquet(f"{tmp}/q").count() == 1
+    report = curated_to_serving(wide, target, log=lambda _: None)  # without a path the rows are kept all the same
+    assert spark.read.parquet(report.quarantine_path).count() == 1
+
+
+def test_a_table_is_the_same_however_its_path_is_written(spark, small, tmp):
+    store = f"{tmp}/store"
+    tables.curated_answers(spark, small).write.partitionBy("ano", "mes", "uf_sigla").parquet(store)
+    for path in (store, f"file:{store}", f"file://{store}", f"{store}/"):
+        assert tables.register_table(spark, "written_in_many_ways", path).count() > 0
+    with pytest.raises(ValueError, match="already registered"):
+        tables.register_table(spark, "written_in_many_ways", f"{tmp}/other")
+    spark.sql("DROP TABLE written_in_many_ways")
