@@ -17,15 +17,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quesito.spec import WANTED_COLUMNS
 from quesito.storage import count_at_most
 
 BOM = "\ufeff"
-# Split only at delimiters followed by an even number of double quotes, i.e. outside quotes.
-OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the delimiter before it (%s): quoted from delimiter to delimiter, or else
+# everything up to the next delimiter.  Possessive, so each line is read once from left to right.
+FIELD = r'(?s)%s("[^"]*+(?:""[^"]*+)*+"(?=%s|\z)|(?:(?!%s).)*+)'
 
 
 def header_flag(has_header: str | Column = "has_header") -> Column:
@@ -65,18 +66,19 @@ def split_fields(line: Column, sep: Column) -> Column:
     """Fields of a delimited line, honouring double-quote quoting.
 
     Lines without a double quote (nearly all) are split on the plain
-    delimiter.  Quoted lines are split only at delimiters outside quotes;
-    quotes around a field are removed and doubled quotes inside it become
-    one.  Empty fields stay empty strings (see ``field_value``).
+    delimiter.  A field is quoted if a quote opens it and another closes it
+    before the next delimiter or the line's end: these quotes are removed and
+    doubled quotes inside become one.  Any other quote is plain text.  Empty fields stay empty strings (see ``field_value``).
     """
     plain = F.split(line, _plain_pattern(sep), -1)
-    pattern = F.concat(F.lit("\\Q"), sep, F.lit("\\E"), F.lit(OUTSIDE_QUOTES))
+    literal = F.concat(F.lit("\\Q"), sep, F.lit("\\E"))
+    pattern = F.format_string(FIELD, literal, literal, literal)
 
     def unquote(x: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(x, '^"(.*)"$', 1), '""', '"')
-        return F.when(x.rlike('^".*"$'), inner).otherwise(x)
+        inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+        return F.when((F.length(x) > 1) & x.startswith('"') & x.endswith('"'), inner).otherwise(x)
 
-    quoted = F.transform(F.split(line, pattern, -1), unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(sep, line), pattern, F.lit(1)), unquote)
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(plain)
 
 
@@ -132,16 +134,14 @@ def file_table(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTE
     )
 
 
-def split_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS,
-                max_broadcast_files: int = 1_000_000) -> DataFrame:
-    """Every line joined with its file's layout, with a cleaned text and its fields.
+def split_lines(lines: DataFrame, files: DataFrame, table: DataFrame, max_broadcast_files: int = 100_000) -> DataFrame:
+    """Every line joined with its file's row of ``table``, with a cleaned text and its fields.
 
-    Adds the file table's columns, ``text`` (line without CR, and without a
+    ``table`` needs ``sep`` and ``header``.  Adds its columns, ``text`` (line without CR, and without a
     BOM on line 1), ``blank``, ``is_head`` (line 1 of a header file) and
     ``fields``.  The file table has at most one row per manifest row, so it is
     broadcast when the manifest is proven small; otherwise it is shuffle-joined.
     """
-    table = file_table(lines, files, wanted)
     if count_at_most(files, max_broadcast_files) is not None:
         table = F.broadcast(table)
     joined = lines.join(table, "file_id")
@@ -155,7 +155,7 @@ def split_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANT
 
 
 def parse_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANTED_COLUMNS,
-                max_broadcast_files: int = 1_000_000) -> DataFrame:
+                max_broadcast_files: int = 100_000) -> DataFrame:
     """One row per data line with the wanted source columns as strings.
 
     Header files map columns by their header's names, headerless files by
@@ -164,7 +164,7 @@ def parse_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANT
     unmapped fields are NULL; extra fields are ignored.  Output: file_id,
     line_no, source_file, then the wanted columns.
     """
-    split = split_lines(lines, files, wanted, max_broadcast_files)
+    split = split_lines(lines, files, file_table(lines, files, wanted), max_broadcast_files)
     data = split.filter(
         ~F.col("blank") & ~F.col("is_head") & (F.col("header") | (F.size(F.col("positions")) > 0))
     )
@@ -174,7 +174,7 @@ def parse_lines(lines: DataFrame, files: DataFrame, wanted: Sequence[str] = WANT
     )
 
 
-def shape_report(lines: DataFrame, files: DataFrame, max_broadcast_files: int = 1_000_000) -> DataFrame:
+def shape_report(lines: DataFrame, files: DataFrame, max_broadcast_files: int = 100_000) -> DataFrame:
     """Per file: how a permissive reader sees its lines.
 
     expected_fields is the header's field count in header files, otherwise the
@@ -186,15 +186,15 @@ def shape_report(lines: DataFrame, files: DataFrame, max_broadcast_files: int =
     map-side partial counts; everything else is computed on that histogram,
     whose size does not grow with the number of lines.
     """
-    split = split_lines(lines, files, max_broadcast_files=max_broadcast_files)
+    split = split_lines(lines, files, file_layouts(files), max_broadcast_files)
     hist = split.groupBy(
         "file_id", "header", F.size("fields").alias("n"), F.col("blank"), F.col("is_head")
     ).agg(F.count("*").alias("c"))
-    non_blank = hist.filter(~F.col("blank")).groupBy("file_id", "n").agg(F.sum("c").alias("c"))
-    modes = non_blank.groupBy("file_id").agg(F.max(F.struct("c", "n"))["n"].alias("mode_n"))
-    heads = hist.filter("is_head").select("file_id", F.col("n").alias("head_n"))
+    same_width, file = Window.partitionBy("file_id", "n"), Window.partitionBy("file_id")
     per_kind = (
-        hist.join(modes, "file_id", "left").join(heads, "file_id", "left")
+        hist.withColumn("width_c", F.sum(F.when(~F.col("blank"), F.col("c"))).over(same_width))
+        .withColumn("mode_n", F.max(F.when(F.col("width_c").isNotNull(), F.struct("width_c", "n"))).over(file)["n"])
+        .withColumn("head_n", F.max(F.when(F.col("is_head"), F.col("n"))).over(file))
         .withColumn("expected", F.when(F.col("header"), F.col("head_n")).otherwise(F.col("mode_n")))
         .withColumn("is_data", ~F.col("blank") & ~F.col("is_head"))
     )

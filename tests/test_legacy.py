@@ -205,3 +205,16 @@ def test_legacy_labels_match_python(spark, odd):
         want[(fid, no, int(y.group(1)) if y else None, int(m.group(1)) if m else None,
               *[labels[c] for c in SURVEY.curated_columns[2:]])] += 1
     assert got == want
+
+
+def test_quotes_that_are_stray_doubled_around_delimiters_or_very_many(spark):
+    from pyspark.sql import functions as F
+
+    from quesito.sources.legacy import split_fields
+
+    # Made-up lines.
+    cases = {'26;35;5" x;1': ["26", "35", '5" x', "1"], '"a;b";"c ""d""";': ["a;b", 'c "d"', ""], '"open;1': ['"open', "1"], '"";x': ["", "x"],
+             '"' * 40_000 + ";1": ['"' * 19_999, "1"]}
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    for r in df.select("line", split_fields(F.col("line"), F.lit(";")).alias("f")).collect():
+        assert r["f"] == cases[r["line"]], r["line"][:40]
