@@ -21,7 +21,7 @@ MONTH_PATTERN = r"mes=([0-9]{1,2})"
 
 # A lenient number: optional spaces, optional sign, digits with an optional
 # decimal point and fraction, optional spaces.
-LENIENT_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]*)? *$"
+LENIENT_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]*)? *\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -8,13 +8,14 @@ change labels without changing code.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quesito.functions.columns import decode
 from quesito.spec import SURVEY
-from quesito.storage import count_at_most
 
 
 class DuplicateCodeError(ValueError):
@@ -41,14 +42,26 @@ def decode_from_table(df: DataFrame, codebook: DataFrame,
     equals no code exactly gives NULL.  The codebook must not repeat a
     (variable, code), so rows never multiply.
 
-    The codebook is broadcast once its size is checked (``broadcast_rows``);
-    a larger one is joined with shuffles instead.  Output: ``keep`` columns,
-    then the targets in order.
+    The codebook is read once.  Up to ``broadcast_rows`` codes, each variable's
+    codes travel to the tasks as a map, so labelling is a projection without
+    any join.  A larger codebook is joined instead, one variable at a time.
+    Output: ``keep`` columns, then the targets in order.
     """
     targets = dict(targets or SURVEY.targets)
-    require_unique_codes(codebook)
-    small = count_at_most(codebook, broadcast_rows) is not None
     book = codebook.select("variable", "code", "label", "target_column")
+    rows = book.limit(broadcast_rows + 1).collect()
+    if len(rows) <= broadcast_rows:
+        twice = [k for k, n in Counter((r["variable"], r["code"]) for r in rows).items() if n > 1]
+        if twice:
+            raise DuplicateCodeError(f"codebook repeats (variable, code): {sorted(twice, key=str)[:5]}")
+        codes: dict[tuple[str, str], dict[str, str]] = {}
+        for r in rows:
+            if r["code"] is not None:
+                codes.setdefault((r["variable"], r["target_column"]), {})[r["code"]] = r["label"]
+        return df.select(*keep, *[
+            (decode(F.col(f"`{v}`"), codes[v, t]) if v in df.columns and (v, t) in codes else F.lit(None).cast("string")).alias(t)
+            for v, t in targets.items()])
+    require_unique_codes(codebook)
     out = df
     for i, (variable, target) in enumerate(targets.items()):
         if variable not in df.columns:
@@ -57,7 +70,5 @@ def decode_from_table(df: DataFrame, codebook: DataFrame,
         part = book.filter((F.col("variable") == variable) & (F.col("target_column") == target)).select(
             F.col("code").alias(f"_code{i}"), F.col("label").alias(f"_lab{i}")
         )
-        if small:
-            part = F.broadcast(part)
         out = out.join(part, out[f"`{variable}`"] == part[f"_code{i}"], "left").drop(f"_code{i}")
     return out.select(*keep, *[F.col(f"_lab{i}").alias(t) for i, t in enumerate(targets.values())])

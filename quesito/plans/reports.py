@@ -207,15 +207,13 @@ def state_symptom_rank(curated: DataFrame) -> DataFrame:
 def monthly_symptom_trend(curated: DataFrame) -> DataFrame:
     """Each state's symptomatic rate and its change from the calendar month before.
 
-    The previous month is found by joining the (small) per-state aggregate to
-    itself on the month index, so a gap in the months gives NULL rather than
-    comparing with an older month.
+    The previous month is looked up in the (small) per-state aggregate.  A gap
+    in the months gives NULL rather than a comparison with an older month.
     """
     cur = _state_month_symptomatic(curated).withColumn("idx", month_index())
-    prev = cur.select(F.col("uf_sigla").alias("p_uf"), (F.col("idx") + 1).alias("p_idx"),
-                      F.col("rate").alias("prev_rate"))
-    joined = cur.join(prev, cur["uf_sigla"].eqNullSafe(prev["p_uf"]) & (cur["idx"] == prev["p_idx"]), "left")
-    return joined.select(
+    months = Window.partitionBy("uf_sigla").orderBy("idx")
+    before = F.when(F.lag("idx").over(months) == F.col("idx") - 1, F.lag("rate").over(months))
+    return cur.withColumn("prev_rate", before).select(
         "uf_sigla", *PERIOD, "responses", "symptomatic", "rate", "prev_rate",
         (F.col("rate") - F.col("prev_rate")).alias("change"),
     )

@@ -30,9 +30,9 @@ def test_decode_is_exact(spark):
 
 def test_lenient_int(spark):
     values = ["007", " 35", "-1", "14.9", "999", "abc", "NA", "1e1", None, "", "99999999999",
-              "+5", "-0.5", "12.", " 60 ", ".5", "2147483647", "2147483648"]
+              "+5", "-0.5", "12.", " 60 ", ".5", "2147483647", "2147483648", "35\n", "35\r"]
     want = [7, 35, -1, 14, 999, None, None, None, None, None, None,
-            5, 0, 12, 60, None, 2147483647, None]
+            5, 0, 12, 60, None, 2147483647, None, None, None]
     assert one_column(spark, values, lenient_int) == want
 
 

@@ -9,8 +9,8 @@ from quesito.sources import legacy, tables
 
 
 def plan_of(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.collect()  # the plan of the run itself, with what it reuses
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -25,17 +25,23 @@ def test_report_scans_only_the_columns_it_uses(spark, small):
     assert "partial_count" in plan and "Python" not in plan
 
 
+def test_reports_and_profiles_read_their_rows_once(spark, small):
+    trend = plan_of(reports.monthly_symptom_trend(tables.curated_answers(spark, small)))
+    assert len(scanned_columns(trend)) == 1
+    shape = plan_of(legacy.shape_report(tables.raw_lines(spark, small), tables.landed_files(spark, small)))
+    assert len(scanned_columns(shape)) == 2  # the lines and the manifest
+
+
 def test_month_pairs_read_the_raw_rows_once(spark, small):
     plan = plan_of(panel.symptomatic_transitions(tables.raw_answers(spark, small)))
     assert len(scanned_columns(plan)) == 1
     assert "Join" not in plan and "Window" in plan
 
 
-def test_codebook_decode_broadcasts_and_never_sorts_the_raw_rows(spark, small):
+def test_codebook_decode_is_a_projection_of_the_raw_rows(spark, small):
     df = raw_reports.decode_from_codebook(tables.raw_answers(spark, small), tables.codebook(spark, small))
     plan = plan_of(df)
-    assert plan.count("BroadcastHashJoin") == 17
-    assert "SortMergeJoin" not in plan
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 def test_legacy_lines_join_a_broadcast_file_table(spark, small):
