@@ -42,16 +42,18 @@ def write_curated(curated: DataFrame, dst: str, spec: SurveySpec = SURVEY, appen
 
 def raw_to_curated(spark: SparkSession, src: str | Sequence[str], dst: str, sep: str = ",",
                    header: bool = True, strict: bool = False,
-                   positions: Mapping[str, int] | None = None, spec: SurveySpec = SURVEY) -> str:
+                   positions: Mapping[str, int] | None = None, spec: SurveySpec = SURVEY,
+                   mixed_headers: bool = False) -> str:
     """Curate every landed CSV file under ``src`` into the store at ``dst``.
 
     ``sep`` is the delimiter (used as given, so a tab works), ``header`` says
     whether files carry a header, ``strict`` makes missing wanted columns
     fatal, ``positions`` maps column names to 1-based positions for headerless
-    files.  Partitions of ``dst`` that the batch does not produce are left
+    files, ``mixed_headers`` reads months whose files differ in their columns
+    or the order of them.  Partitions of ``dst`` that the batch does not produce are left
     intact.  Raises (and writes nothing) when a row's path has no period.
     """
-    raw = read_raw(spark, src, sep, header, strict, positions, spec.wanted)
+    raw = read_raw(spark, src, sep, header, strict, positions, spec.wanted, mixed_headers)
     write_curated(curate(raw, SOURCE_FILE, spec), dst, spec)
     return dst
 

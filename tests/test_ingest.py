@@ -147,3 +147,21 @@ def test_opt_in_dedup_returns_raw_rows_unchanged(spark, small):
     kept = curation.keep_latest(raw, ["UPA", "V1008", "A001"], ["arrived_at", "file_id", "line_no"])
     assert kept.schema == raw.schema
     assert kept.subtract(raw).count() == 0
+
+
+def test_months_with_different_headers_in_one_run(spark, tmp):
+    import pytest
+
+    from quesito.operators.conform import MissingColumnsError
+    from quesito.plans.curation import raw_to_curated
+    from quesito.sources.csv import read_csv_mixed
+
+    # Made-up files: the second month has other columns first and lacks one.
+    for month, text in ((7, "UF,A002,D0061\n35,20,1\n35,30,2\n"), (8, "x,D0051,UF,A002\n9,1,26,70\n")):
+        spark.createDataFrame([(text.rstrip("\n"),)], "value string").coalesce(1).write.text(f"{tmp}/in/ano=2020/mes={month}")
+    raw_to_curated(spark, f"{tmp}/in", f"{tmp}/store", mixed_headers=True)
+    rows = spark.read.parquet(f"{tmp}/store").select("mes", "uf_sigla", "faixa_idade", "seguro_desemprego", "auxilio_emergencial")
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        (7, "SP", "15-24", "Sim", None), (7, "SP", "25-39", "Não", None), (8, "PE", "60+", None, "Sim")]
+    with pytest.raises(MissingColumnsError, match="mes=8.*D0061"):
+        read_csv_mixed(spark, f"{tmp}/in/ano=2020/mes=8", strict=True, wanted=["UF", "D0061"])
