@@ -34,6 +34,8 @@ from quesito.llm.frames import free_name, hashed_sample
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 PIECE = 1 << 20
+#: Share of letter triples in any text that may belong to no language: codes, names, keys, addresses.
+FOREIGN = 0.1
 
 #: Main language of the countries behind common address suffixes.
 SUFFIX_LANGUAGES = {
@@ -160,7 +162,8 @@ def learn_text_model(docs: DataFrame, text: Column, declared: Column, languages:
         p = share[:, None, None] * share[None, :, None] * share[None, None, :]
         alone = np.bincount(_bucket(a.ravel(), b.ravel(), c.ravel()), p.ravel(), BUCKETS)
     counts = table[:-1] + 0.5
-    weights = np.vstack([np.log(counts / counts.sum(axis=1, keepdims=True)), np.log(alone + 1e-7)])
+    alone = (alone + 1e-7) / (alone + 1e-7).sum()
+    weights = np.log(np.vstack([(1 - FOREIGN) * counts / counts.sum(axis=1, keepdims=True) + FOREIGN * alone, alone]))
     return TextModel(languages, np.ascontiguousarray(np.hstack([weights, np.zeros((len(weights), 1))]).T, np.float32))
 
 

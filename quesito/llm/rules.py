@@ -69,16 +69,15 @@ def repeated_line_count(text: Column) -> Column:
     return let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long")
 
 
-def text_measures(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
-    """``doc_id`` and the measures within each document, and ``base_failed``, the verdict they give."""
-    whole = F.coalesce(text, F.lit(""))
-    measured = docs.select(doc_id.alias("doc_id"), let(words(text), lambda w: F.struct(
+def text_measures(text: Column) -> Column:
+    """Struct of the measures within one document."""
+    counted = let(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        repeated_words(w).alias("n_repeat_words"))).alias("m"),
-        F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), repeated_line_count(text).alias("n_dup_lines"))
-    failed = (F.col("m.n_words") < 10) | (100 * F.col("m.n_repeat_words") > 20 * F.col("m.n_words"))
-    return measured.select("doc_id", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
-                           failed.alias("base_failed"))
+        repeated_words(w).alias("n_repeat_words")))
+    symbols = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SYMBOLS)).cast("long")
+    return let(counted, lambda m: F.struct(
+        m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), symbols.alias("n_symbols"),
+        repeated_line_count(text).alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words")))
 
 
 def line_hashes(text: Column) -> Column:
@@ -91,7 +90,7 @@ def line_hashes(text: Column) -> Column:
 
 def judge_documents(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source", min_documents: int = 10,
-    min_share: float = 0.01, least_words: int = 10, least_share: float = 0.3,
+    min_share: float = 0.05, least_words: int = 5, least_share: float = 0.3,
 ) -> DataFrame:
     """One row per row of ``docs``: its measures, ``base_failed``, ``n_common_words`` and ``kept``.
 
@@ -101,12 +100,13 @@ def judge_documents(
     ``least_share`` of its own words left.  Null and empty texts fail.
     Documents with a null host form one group.
     """
-    measures = text_measures(docs.select(F.struct(doc_id, host, text).alias("d")), F.col("d"), F.col(f"d.{text}"))
-    lines = line_hashes(F.col(f"doc_id.{text}"))
-    staged = storage.stage(measures.select(
-        F.monotonically_increasing_id().alias("row"), F.col(f"doc_id.{doc_id}").alias("id"),
-        F.coalesce(F.col(f"doc_id.{host}").cast("string"), F.lit("")).alias("host"), lines.alias("lines"),
-        *[c for c in measures.columns if c != "doc_id"]), storage.fresh_dir(docs.sparkSession, "document-measures"))
+    whole = F.col(text)
+    measures = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"),
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), line_hashes(whole).alias("lines"), text_measures(whole).alias("m"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    staged = storage.stage(measures.select("row", "id", "host", "lines", "m.*").withColumn("base_failed", failed),
+                           storage.fresh_dir(docs.sparkSession, "document-measures"))
     content = F.array_min(F.col("lines.hash"))
     held = staged.select("row", "host", content.alias("content"), F.inline("lines"))
     common = held.groupBy("host", "hash").agg(F.count_distinct("content").alias("n_documents")).where(F.col("n_documents") >= min_documents)
