@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quesito.spec import (AGE_EDGES, AGE_LABELS, ANSWER_CODES, AREA_CODES, EDUCATION_CODES, NO,
@@ -43,6 +43,11 @@ def period_from_path(path: str | Column) -> tuple[Column, Column]:
     return period_year(path).alias("ano"), period_month(path).alias("mes")
 
 
+def with_period(df: DataFrame, path_col: str = "source_file") -> DataFrame:
+    """``df`` plus integer ``ano`` and ``mes`` taken from each row's file path."""
+    return df.withColumn("ano", period_year(path_col)).withColumn("mes", period_month(path_col))
+
+
 def month_index(ano: str | Column = "ano", mes: str | Column = "mes") -> Column:
     """Months since year 0, so that consecutive calendar months differ by one."""
     return _col(ano) * 12 + (_col(mes) - 1)

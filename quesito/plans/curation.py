@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from quesito.operators.conform import MissingColumnsError, conform_curated
 from quesito.operators.harmonize import harmonize
-from quesito.plans.panel import latest_per_key
+from quesito.plans.panel import deduplicate
 from quesito.sinks.files import append_partitions, overwrite_partitions
 from quesito.sources import legacy, tables
 from quesito.sources.csv import SOURCE_FILE, read_raw
 from quesito.spec import SURVEY, WANTED_COLUMNS, SurveySpec
 from quesito.storage import broadcast_if_small, fresh_dir, shared_dir
-from quesito.functions.columns import period_month, period_year
+from quesito.functions.columns import period_month, period_year, with_period
+
+
+#: Longest time between a file's landing and its entry in the manifest.
+OVERLAP = dt.timedelta(days=1)
 
 
 def curate(raw: DataFrame, path_col: str = SOURCE_FILE, spec: SurveySpec = SURVEY,
@@ -66,13 +70,11 @@ def keep_latest(raw: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     before curation drops the identifiers.  Rows are never merged otherwise:
     identical curated rows are different people.
     """
-    rest = [c for c in raw.columns if c not in keys and c not in order_by]
     # Raw files carry their own "Ano" column; names resolve case-insensitively,
     # so the period is keyed under names that cannot collide with it.
     keyed = (raw.withColumn("_period_year", period_year(SOURCE_FILE))
              .withColumn("_period_month", period_month(SOURCE_FILE)))
-    kept = latest_per_key(keyed, [*keys, "_period_year", "_period_month"], order_by, rest)
-    return kept.select(*raw.columns)
+    return deduplicate(keyed, [*keys, "_period_year", "_period_month"], order_by).select(*raw.columns)
 
 
 def curate_raw_table(raw: DataFrame, dst: str, spec: SurveySpec = SURVEY, strict: bool = False,
@@ -152,11 +154,6 @@ def run_missing_source_columns(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reruns
 
 
-def with_period(raw: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
-    """``raw`` plus integer ano and mes taken from each row's file path."""
-    return raw.withColumn("ano", period_year(path_col)).withColumn("mes", period_month(path_col))
-
-
 def rerun_period(raw: DataFrame, store: str, ano: int, mes: int, spec: SurveySpec = SURVEY) -> str:
     """Re-curate one period from its raw rows and replace only the partitions it produces.
 
@@ -184,6 +181,16 @@ def record_last_run(spark: SparkSession, state_path: str, when: dt.datetime) ->
         .write.mode("overwrite").json(state_path)
 
 
+def next_cut_off(spark: SparkSession, state_path: str, since: dt.datetime, overlap: dt.timedelta = OVERLAP) -> dt.datetime:
+    """Landing time from which the next run takes files: ``since``, or the last run less ``overlap``.
+
+    A file may enter the manifest some time after it landed, when a run has
+    just read the manifest.  The overlap makes the next run find it.
+    """
+    last = read_last_run(spark, state_path, since)
+    return last if last == since else max(since, last - overlap)
+
+
 def touched_periods(files: DataFrame, since: dt.datetime) -> DataFrame:
     """Distinct (ano, mes) of the files landed at or after ``since``."""
     return (
@@ -194,17 +201,20 @@ def touched_periods(files: DataFrame, since: dt.datetime) -> DataFrame:
 
 
 def recurate_late_periods(spark: SparkSession, raw: DataFrame, files: DataFrame, store: str,
-                          state_path: str, since: dt.datetime, spec: SurveySpec = SURVEY) -> str:
+                          state_path: str, since: dt.datetime, spec: SurveySpec = SURVEY,
+                          overlap: dt.timedelta = OVERLAP) -> str:
     """Re-curate in full every period touched by files landed since the last run.
 
     The last successful run time is read from ``state_path`` (``since`` when
     nothing is recorded) and written back only after the store's commit, so a
     run stopped midway is simply repeated.  Each touched period is rebuilt
     from all its raw rows, old files and new, and only the partitions the
-    batch produces are replaced.
+    batch produces are replaced.  So it does no harm that files landed up to
+    ``overlap`` before the last run are taken again; set it to the longest
+    time a file needs to enter the manifest.
     """
     started = dt.datetime.now(dt.timezone.utc)
-    touched = touched_periods(files, read_last_run(spark, state_path, since))
+    touched = touched_periods(files, next_cut_off(spark, state_path, since, overlap))
     batch = with_period(raw).join(broadcast_if_small(touched, 100_000), ["ano", "mes"], "left_semi")
     write_curated(curate(batch.drop("ano", "mes"), SOURCE_FILE, spec), store, spec)
     record_last_run(spark, state_path, started)

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quesito.functions.columns import month_index, period_month, period_year, rate
+from quesito.functions.columns import month_index, rate, with_period
 from quesito.sources import tables
 from quesito.spec import HOUSEHOLD_KEY, RESPONDENT_KEY, SYMPTOM_QUESTIONS, WANTED_COLUMNS
 from quesito.storage import broadcast_if_small
@@ -32,10 +32,6 @@ KEY = list(RESPONDENT_KEY)
 ORDER = ["arrived_at", "file_id", "line_no"]
 
 
-def with_period(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("ano", period_year("source_file")).withColumn("mes", period_month("source_file"))
-
-
 def complete_key(cols: Sequence[str] = RESPONDENT_KEY) -> Column:
     out = F.lit(True)
     for c in cols:
@@ -54,13 +50,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = OR
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best")[c].alias(c) for c in fields])
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER,
-                     payload: Sequence[str] = ()) -> DataFrame:
-    fields = [*order, *[c for c in payload if c not in order]]
-    best = F.min(F.struct(*fields)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best")[c].alias(c) for c in fields])
-
-
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep one row per key: the one greatest in ``order_by`` (ties broken by the other columns).
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quesito.functions.columns import age_band, lag_days, lenient_int, period_month, period_year, rate
+from quesito.functions.columns import age_band, lag_days, lenient_int, period_month, period_year, rate, with_period
 from quesito.operators.codebook import decode_from_table
 from quesito.operators.quality import unmapped_code_profile, value_counts
 from quesito.sources import tables
@@ -27,10 +27,6 @@ DEMOGRAPHIC_VARIABLES = ["V1022", "A003", "A005"]
 CODED_VARIABLES = list(SURVEY.codebooks)
 
 
-def with_period(df: DataFrame, path_col: str = "source_file") -> DataFrame:
-    return df.withColumn("ano", period_year(path_col)).withColumn("mes", period_month(path_col))
-
-
 def period_from_path(files: DataFrame) -> DataFrame:
     """Per landed file: survey year and month from its path, and whether both were found."""
     return files.select(

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quesito.operators.quality import has_rows, reconcile_counts
-from quesito.plans.curation import read_last_run, recurate_late_periods, touched_periods
+from quesito.plans.curation import next_cut_off, recurate_late_periods, touched_periods
 from quesito.plans.serving import curated_to_serving
 from quesito.sources import tables
 from quesito.storage import broadcast_if_small
@@ -32,7 +32,7 @@ def refresh(spark: SparkSession, raw: DataFrame, files: DataFrame, store: str, s
     to repeat: a run stopped before recording its time redoes the same
     periods, and upserts replace whole periods.
     """
-    touched = touched_periods(files, read_last_run(spark, state_path, since))
+    touched = touched_periods(files, next_cut_off(spark, state_path, since))
     recurate_late_periods(spark, raw, files, store, state_path, since)
     if has_rows(touched):
         changed = tables.read_curated(spark, store).join(
