@@ -8,13 +8,14 @@ uncommitted one is replayed with the same input.
 
 Exactly-once output comes from the sink:
 
-* file sinks (curated store, line dedup, late-row alerts) record each
-  committed batch in the sink's ``_spark_metadata`` log, and readers of the
-  sink see only committed files;
-* aggregations (period counts, daily arrivals) run in ``update`` mode and
-  write each batch's changed rows to their own ``batch_id=N`` folder,
-  overwriting it on replay; the current result is the latest row per key
-  (``latest_state``).
+* the curated store, which batch jobs share, gets the files of each batch once
+  (``storage.publish_once``): a replay finds what the first attempt wrote;
+* file sinks (line dedup, late-row alerts) record each committed batch in the
+  sink's ``_spark_metadata`` log, and readers of the sink see only committed
+  files;
+* aggregations (period counts, daily arrivals) have small results.  Each batch
+  writes the whole result over the one before last, and readers take the newest
+  (``latest_snapshot``).
 
 Files may land in any order: no job drops a row for arriving late.  State
 size: period counts keep one row per (year, month), daily windows one per day
@@ -25,17 +26,16 @@ if Spark dropped a row that came later than that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quesito import storage
-from quesito.functions.columns import lag_days, period_month, period_year
+from quesito.functions.columns import lag_days, with_period
 from quesito.operators.conform import conform_curated
 from quesito.operators.harmonize import harmonize
+from quesito.sinks.files import overwrite_partitions
 from quesito.spec import SURVEY, WANTED_COLUMNS, SurveySpec
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -50,10 +50,6 @@ def read_raw_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def with_period(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("ano", period_year("source_file")).withColumn("mes", period_month("source_file"))
-
-
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -63,35 +59,41 @@ def curate_stream(raw: DataFrame, store: str, checkpoint: str, trigger: dict | N
     """Curate raw rows as they arrive, appending to the partitioned curated store.
 
     Stateless: one projection per micro-batch.  Late rows go to their own
-    period's partition.  A row without a period fails the batch before it
-    commits.  ``store`` must be new or written by streams only: readers of a
-    stream's store see only the files in its log, so files that a batch job
-    wrote there would vanish.  Such a store is refused.
+    period's partition.  A row without a period fails the batch before
+    anything is added.  ``store`` is the one that batch jobs use: they may fill
+    it before, and rebuild its periods afterwards.  A store that keeps a
+    stream's own file log is refused, since its readers would see no other file.
     """
     spark = raw.sparkSession
-    if storage.has_files(spark, store) and not storage.has_files(spark, f"{store.rstrip('/')}/_spark_metadata"):
-        raise ValueError(f"{store} holds files that no stream wrote; give the stream a store of its own")
+    if storage.has_files(spark, f"{store.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{store} keeps a stream's file log, which hides files written otherwise; copy it to a new store")
     curated = conform_curated(harmonize(raw, "source_file", spec), spec)
-    writer = (curated.writeStream.format("parquet").outputMode("append")
-              .option("path", store).option("checkpointLocation", checkpoint)
-              .partitionBy(*spec.partition_columns))
-    return _start(writer, trigger)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+        storage.publish_once(batch, store, lambda df, path: overwrite_partitions(df, path, spec.partition_columns),
+                             f"{stream}-{batch_id}")
 
-def _batch_log_writer(path: str):
-    """foreachBatch function writing each batch to ``path/batch_id=N`` (idempotent on replay)."""
+    return _start(curated.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger)
+
+
+def _snapshot_writer(path: str):
+    """foreachBatch function that writes the whole result to one of two folders in turn.
+
+    While one is being written, the other holds the result of the batch before.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
 
     return write
 
 
-def latest_state(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current result of an update-mode aggregation logged by batch: the latest row per key."""
-    log = spark.read.parquet(path)
-    best = F.max(F.struct("batch_id", *values)).alias("_b")
-    return log.groupBy(*keys).agg(best).select(*keys, *[F.col("_b")[v].alias(v) for v in values])
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Current result of an aggregation that ``_snapshot_writer`` keeps at ``path``."""
+    kept = spark.read.parquet(path)
+    newest = kept.agg(F.max("batch_id")).first()[0]
+    return kept.where(F.col("batch_id") == newest).drop("batch_id", "turn")
 
 
 def period_counts_stream(raw: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -101,13 +103,13 @@ def period_counts_stream(raw: DataFrame, sink: str, checkpoint: str, trigger: di
     period.  State holds one row per period.
     """
     counts = with_period(raw).groupBy("ano", "mes").agg(F.count("*").alias("rows"))
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_log_writer(sink)))
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(_snapshot_writer(sink)))
     return _start(writer, trigger)
 
 
 def read_period_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_state(spark, sink, ["ano", "mes"], ["rows"])
+    return latest_snapshot(spark, sink).select("ano", "mes", "rows")
 
 
 def daily_arrivals_stream(raw: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -121,13 +123,13 @@ def daily_arrivals_stream(raw: DataFrame, sink: str, checkpoint: str, trigger: d
         .agg(F.count("*").alias("rows"))
         .select(F.col("window.start").alias("window_start"), "ano", "mes", "rows")
     )
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_log_writer(sink)))
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(_snapshot_writer(sink)))
     return _start(writer, trigger)
 
 
 def read_daily_arrivals(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_state(spark, sink, ["window_start", "ano", "mes"], ["rows"])
+    return latest_snapshot(spark, sink).select("window_start", "ano", "mes", "rows")
 
 
 DEDUP_COLUMNS = ["file_id", "line_no", "source_file", "arrived_at", *WANTED_COLUMNS]

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from quesito import storage
+from quesito.plans import curation
+from quesito.sinks.files import append_partitions
 from quesito.sources import tables
 from quesito.streaming import jobs
 
@@ -51,9 +55,40 @@ def test_rows_behind_a_chosen_delay_raise(spark, small, tmp):
         newest_first(spark, small, tmp, lambda s: jobs.dedup_lines_stream(s, f"{tmp}/lines", f"{tmp}/ck", delay="1 day"))
 
 
-def test_a_stream_refuses_a_store_with_batch_files(spark, small, tmp):
+def test_stream_and_batch_jobs_share_a_store(spark, small, tmp):
+    store, raw = f"{tmp}/store", tables.raw_answers(spark, small)
+    append_partitions(tables.curated_answers(spark, small), store)
+    before = tables.read_curated(spark, store).count()
+    raw.write.parquet(f"{tmp}/landing")
+
+    def stream() -> int:
+        jobs.run_to_end(jobs.curate_stream(jobs.read_raw_stream(spark, f"{tmp}/landing", raw.schema), store, f"{tmp}/ck"))
+        return tables.read_curated(spark, store).count()
+
+    assert stream() == before + raw.count()
+    # a batch whose end was never recorded runs again, and adds nothing
+    for file in Path(f"{tmp}/ck/commits").iterdir():
+        file.unlink()
+    assert stream() == before + raw.count()
+    batch = curation.curate(raw).where("ano = 2020 AND mes = 7")
+    kept = tables.read_curated(spark, store).where("ano = 2020 AND mes = 7").join(
+        batch.select("uf_sigla").distinct().withColumnRenamed("uf_sigla", "state"), F.expr("uf_sigla <=> state"), "left_anti").count()
+    for _ in range(2):
+        curation.rerun_period(raw, store, 2020, 7)
+        assert tables.read_curated(spark, store).where("ano = 2020 AND mes = 7").count() == kept + batch.count()
+
+
+def test_a_store_with_a_stream_log_is_refused(spark, small, tmp):
     raw = tables.raw_answers(spark, small)
     raw.limit(3).write.parquet(f"{tmp}/landing")
-    tables.curated_answers(spark, small).write.partitionBy("ano", "mes", "uf_sigla").parquet(f"{tmp}/store")
-    with pytest.raises(ValueError, match="store of its own"):
-        jobs.curate_stream(jobs.read_raw_stream(spark, f"{tmp}/landing", raw.schema), f"{tmp}/store", f"{tmp}/ck")
+    stream = jobs.read_raw_stream(spark, f"{tmp}/landing", raw.schema)
+    jobs.run_to_end(jobs.late_row_alerts_stream(stream, f"{tmp}/store", f"{tmp}/ck1"))
+    with pytest.raises(ValueError, match="file log"):
+        jobs.curate_stream(stream, f"{tmp}/store", f"{tmp}/ck2")
+
+
+def test_files_are_published_once(spark, tmp):
+    write = lambda df, path: df.write.partitionBy("k").parquet(path)
+    for rows, key in ((5, "a"), (7, "a"), (0, "b"), (2, "c")):  # the second call repeats the first
+        storage.publish_once(spark.range(rows).selectExpr("id", "id % 2 AS k"), f"{tmp}/set", write, key)
+    assert spark.read.parquet(f"{tmp}/set").count() == 7
