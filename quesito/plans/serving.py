@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quesito.operators.conform import conform_serving, require_columns
 from quesito.operators.quality import first_over_width, format_audit
+from quesito.sinks.serving import ParquetTarget
 from quesito.spec import SURVEY, SurveySpec
 from quesito.storage import broadcast_if_small, discard, fresh_dir, stage
 
@@ -109,12 +110,17 @@ def upsert_by_period(spark: SparkSession, target, updates: DataFrame, spec: Surv
                      log: Callable[[str], None] = print, periods: DataFrame | None = None) -> None:
     """Replace the target's rows of every period in ``periods`` (default ``updates``); keep its other periods.
 
-    A period that has no row in ``updates`` ends empty.  The new contents are computed and written to the shared folder first, and
-    the table is replaced from that copy, so the table is never emptied while
-    a plan still reads it.  The staged copy's location is logged: if the
-    replacement fails midway, loading that copy again repairs the table.
-    After success the copy is deleted.
+    A period that has no row in ``updates`` ends empty.  A Parquet table has a
+    folder for each period, and only those of the replaced periods are
+    written.  For a database table the new contents are computed and written
+    to the shared folder first, and the table is replaced from that copy, so
+    it is never emptied while a plan still reads it.  The staged copy's
+    location is logged: if the replacement fails midway, loading that copy
+    again repairs the table.  After success the copy is deleted.
     """
+    if isinstance(target, ParquetTarget):
+        target.replace_periods(updates, updates if periods is None else periods)
+        return
     new = upsert_rows(target.read(spark).select(*spec.serving_columns), updates, replaced=periods)
     path = fresh_dir(spark, "serving-upsert")
     staged = stage(new, path)

@@ -18,8 +18,10 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quesito.sinks.files import append_partitions, overwrite_partitions
 from quesito.spec import SERVING_WIDTHS, SURVEY
 
 
@@ -111,10 +113,11 @@ class JdbcTarget:
 
 @dataclass
 class ParquetTarget:
-    """A serving table kept as a Parquet folder with a fixed schema."""
+    """A serving table kept as Parquet files with a fixed schema, one folder for each survey period."""
 
     path: str
     schema: T.StructType = field(default_factory=SURVEY.serving_schema)
+    period: tuple[str, str] = ("ano", "mes")
 
     def exists(self, spark: SparkSession) -> bool:
         try:
@@ -126,14 +129,31 @@ class ParquetTarget:
     def create(self, df: DataFrame) -> None:
         spark = df.sparkSession
         if not self.exists(spark):
-            spark.createDataFrame([], self.schema).write.parquet(self.path)
+            spark.createDataFrame([], self.schema).write.partitionBy(*self.period).parquet(self.path)
 
     def append(self, df: DataFrame) -> None:
-        df.select(*self.schema.names).write.mode("append").parquet(self.path)
+        append_partitions(df.select(*self.schema.names), self.path, self.period)
 
     def replace(self, df: DataFrame) -> None:
         """Replace the contents; ``df`` must not read this table (stage it first)."""
-        df.select(*self.schema.names).write.mode("overwrite").parquet(self.path)
+        (df.select(*self.schema.names).hint("rebalance", *[F.col(c) for c in self.period]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(*self.period).parquet(self.path))
+
+    def replace_periods(self, df: DataFrame, periods: DataFrame) -> None:
+        """Replace the rows of every period in ``periods`` by those of ``df``; files of other periods stay as they are.
+
+        ``df`` must not read this table.  A period without rows in ``df`` ends
+        empty.  Repeating the call leaves the same table.
+        """
+        spark = df.sparkSession
+        overwrite_partitions(df.select(*self.schema.names), self.path, self.period)
+        filled = df.select(*self.period).distinct()
+        same = [periods[c].eqNullSafe(filled[c]) for c in self.period]
+        emptied = periods.select(*self.period).distinct().join(filled, same, "left_anti").collect()  # survey months
+        nothing = spark.createDataFrame([], T.StructType([f for f in self.schema if f.name not in self.period]))
+        for row in emptied:
+            folders = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in self.period]
+            nothing.write.mode("overwrite").parquet("/".join([self.path.rstrip("/"), *folders]))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -127,7 +127,7 @@ def test_curated_partitions_register_and_count(spark, sf001, tmp):
                                        ("upsert", "serving_upsert_by_period")])
 def test_serving_loads_match_sql(spark, odd, tmp, mode, name):
     target = ParquetTarget(f"{tmp}/serving")
-    tables.serving_rows(spark, odd).write.parquet(target.path)
+    target.append(tables.serving_rows(spark, odd))
     report = curated_to_serving(tables.curated_answers(spark, odd), target, mode,
                                 quarantine_path=f"{tmp}/quarantine", log=lambda _: None)
     assert diff(target.read(spark), odd, reference.load(name)) is None

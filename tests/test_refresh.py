@@ -19,7 +19,7 @@ def test_refresh_upserts_touched_periods_only(spark, sf001, tmp):
     store, state = f"{tmp}/store", f"{tmp}/state"
     append_partitions(tables.curated_answers(spark, sf001), store)
     target = ParquetTarget(f"{tmp}/serving")
-    tables.serving_rows(spark, sf001).write.parquet(target.path)
+    target.append(tables.serving_rows(spark, sf001))
     before = {(r["ano"], r["mes"]): r["count"] for r in target.read(spark).groupBy("ano", "mes").count().collect()}
     since = dt.datetime(2020, 12, 1, tzinfo=dt.timezone.utc)
     raw, files = tables.raw_answers(spark, sf001), tables.landed_files(spark, sf001)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def test_replace_and_upsert_are_idempotent(spark, small, tmp):
     twice, _ = load(spark, small, f"{tmp}/b", "replace", times=2)
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
     target = ParquetTarget(f"{tmp}/c/serving")
-    tables.serving_rows(spark, small).write.parquet(target.path)
+    target.append(tables.serving_rows(spark, small))
     for _ in range(2):
         curated_to_serving(tables.curated_answers(spark, small), target, "upsert", log=lambda _: None)
     after = target.read(spark)
@@ -141,9 +143,11 @@ def test_a_period_of_over_width_rows_ends_empty_and_is_quarantined_once(spark, t
     target = ParquetTarget(f"{tmp}/serving")
     curated_to_serving(spark.createDataFrame([row(7, "SP"), row(8, "SP")], cols), target, log=lambda _: None)
     wide = spark.createDataFrame([row(7, "SPX")], cols)
+    untouched = {p.name for p in Path(f"{tmp}/serving/ano=2020/mes=8").iterdir()}
     for _ in range(2):
         curated_to_serving(wide, target, "upsert", quarantine_path=f"{tmp}/q", log=lambda _: None)
     assert [r["mes"] for r in target.read(spark).collect()] == [8]
+    assert {p.name for p in Path(f"{tmp}/serving/ano=2020/mes=8").iterdir()} == untouched
     assert spark.read.parquet(f"{tmp}/q").count() == 1
     report = curated_to_serving(wide, target, log=lambda _: None)  # without a path the rows are kept all the same
     assert spark.read.parquet(report.quarantine_path).count() == 1
