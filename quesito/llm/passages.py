@@ -5,6 +5,13 @@ than once in the whole table stays where it occurs first (smallest document
 id, then position).  The lines that later occurrences cover, overlaps merged,
 are removed.  Each removed line has an equal line earlier that stays.
 
+A passage can also repeat in the middle of long lines.  So long lines are
+wrapped first, at places that the words themselves decide: a wrapped line
+begins where the hash of a word and its predecessor is the smallest among its
+neighbours.  The same words are wrapped alike wherever they stand, into lines
+of seven words on average and four at least.  A passage of over 50 words holds
+three such lines in more than 99 of 100 cases, a stock phrase of up to 12 words never.
+
 Scale: DataFrame functions only.  Windows are small rows of a hash and three
 numbers, written once.  Counting combines within tasks before the shuffle,
 so a line that a third of all documents share is no burden, and the join back
@@ -13,6 +20,9 @@ is one that Spark can split.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +30,36 @@ from quesito import storage
 from quesito.llm.frames import free_name, let
 
 WINDOW = 3
+SPACES = " \t\n\r\v\f"
+#: A wrapped line begins at a word whose hash is the smallest among this many words before and after it.
+REACH = 3
+
+
+def _wrapped(line: Column) -> Column:
+    """Array of the parts of one line; short lines stay whole."""
+    def begins(h: Column, i: Column) -> Column:
+        here = F.get(h, i)
+        return reduce(and_, [c for k in range(1, REACH + 1) for c in (here < F.get(h, i - k), here <= F.get(h, i + k))])
+
+    def parts(words: Column) -> Column:
+        n = F.size(words)
+        hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i - 1)))
+        starts = let(hashes, lambda h: F.filter(F.sequence(F.lit(REACH + 1), n - REACH - 1), lambda i: begins(h, i)))
+        cut = let(F.concat(F.array(F.lit(0)), starts), lambda at: F.transform(
+            at, lambda a, i: F.array_join(F.slice(words, a + 1, F.coalesce(F.get(at, i + 1), n) - a), "")))
+        return F.when(n < 2 * REACH + 2, F.array(line)).otherwise(cut)
+
+    return let(F.split(line, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"), parts)
 
 
 def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
+    """The lines of ``text``, long ones wrapped; put together they give ``text`` again."""
+    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)"), _wrapped))
 
 
 def line_windows(text: Column) -> Column:
     """Array of ``hash``, ``start`` and ``end`` (line numbers from 0) for each window; lines without words are skipped."""
-    numbered = F.transform(_lines(text), lambda line, i: F.struct(i.alias("at"), F.trim(line, F.lit(" \t\r\v\f")).alias("line")))
+    numbered = F.transform(_lines(text), lambda line, i: F.struct(i.alias("at"), F.trim(line, F.lit(SPACES)).alias("line")))
     worded = F.filter(numbered, lambda x: x["line"] != "")
     hashed = F.transform(worded, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("h")))
     return let(hashed, lambda a: F.transform(
@@ -60,8 +91,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     joined = docs.join(found, F.col(doc_id) == F.col(key), "left")
     covered = F.flatten(F.transform(F.col(spans), lambda s: F.sequence(s["start"], s["end"])))
     rest = let(_lines(F.col(text)), lambda lines: F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered), lambda i: F.get(lines, i)), "\n"))
-    cleaned = F.when(F.col(spans).isNull() | F.col(text).isNull(), F.col(text)).otherwise(rest)
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered), lambda i: F.get(lines, i)), ""))
+    cleaned = F.when(F.col(spans).isNull() | F.col(text).isNull(), F.col(text)).otherwise(F.rtrim(rest, F.lit(SPACES)))
     columns = [cleaned.alias(c) if c == text else F.col(c) for c in docs.columns]
     if removed is not None:
         columns.append(F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias(removed))

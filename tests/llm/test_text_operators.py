@@ -114,6 +114,21 @@ def test_later_copies_of_three_lines_go(spark):
     assert passages.drop_repeated_passages(docs.limit(0)).columns == docs.columns
 
 
+def test_passages_inside_long_lines_go(spark):
+    chosen = random.Random(12)
+    prose = lambda n: " ".join("".join(chosen.choice("abdeghilmnorstu") for _ in range(chosen.randint(2, 8))) for _ in range(n))
+    passage, phrase = prose(55), prose(12)
+    texts = [f"{prose(40)} {passage} {prose(40)}", f"{prose(33)} {passage} {prose(21)}\n{prose(20)}", f"{prose(30)} {phrase} {prose(9)}",
+             f"{prose(17)} {phrase} {prose(30)}", passage, f"  {prose(90)} \n\n", "of " * 500]
+    docs = frame(spark, [(i, t, "", "") for i, t in enumerate(texts)])
+    pieces = docs.select("text", passages._lines(F.col("text")).alias("lines")).collect()
+    assert all("".join(r["lines"]) == r["text"] for r in pieces)
+    out = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(docs).collect()}
+    assert all(out[i] == texts[i] for i in (0, 2, 3, 5, 6))
+    first, last = texts[1].split(passage)
+    assert out[1].startswith(first) and out[1].endswith(last) and len(out[1].split()) < 74 + 25 and len(out[4].split()) < 25
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # made-up chat turns
     talks = {1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 3: ["hi", "hello", "bye"], 4: ["hi", "other"], 5: ["hello", "hi"], 6: [None]}
