@@ -7,10 +7,10 @@ are removed.  Each removed line has an equal line earlier that stays.
 
 A passage can also repeat in the middle of long lines.  So long lines are
 wrapped first, at places that the words themselves decide: a wrapped line
-begins where the hash of a word and its predecessor is the smallest among its
-neighbours.  The same words are wrapped alike wherever they stand, into lines
-of seven words on average and four at least.  A passage of over 50 words holds
-three such lines in more than 99 of 100 cases, a stock phrase of up to 12 words never.
+begins at a word whose hash is the smallest among its neighbours.  The same
+words are wrapped alike wherever they stand, into lines of seven words on
+average and four at least.  A passage of over 50 words holds three such lines
+in more than 99 of 100 cases, a stock phrase of up to 12 words never.
 
 Scale: DataFrame functions only.  Windows are small rows of a hash and three
 numbers, written once.  Counting combines within tasks before the shuffle,
@@ -37,24 +37,27 @@ REACH = 3
 
 def _wrapped(line: Column) -> Column:
     """Array of the parts of one line; short lines stay whole."""
-    def begins(h: Column, i: Column) -> Column:
-        here = F.get(h, i)
+    def begins(h: Column, here: Column, i: Column) -> Column:
         return reduce(and_, [c for k in range(1, REACH + 1) for c in (here < F.get(h, i - k), here <= F.get(h, i + k))])
 
     def parts(words: Column) -> Column:
         n = F.size(words)
-        hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i - 1)))
-        starts = let(hashes, lambda h: F.filter(F.sequence(F.lit(REACH + 1), n - REACH - 1), lambda i: begins(h, i)))
-        cut = let(F.concat(F.array(F.lit(0)), starts), lambda at: F.transform(
-            at, lambda a, i: F.array_join(F.slice(words, a + 1, F.coalesce(F.get(at, i + 1), n) - a), "")))
+        hashes = F.transform(words, lambda w: F.xxhash64(w))
+        starts = let(hashes, lambda h: F.array_compact(F.transform(h, lambda x, i: F.when(begins(h, x, i), i))))
+        rest = lambda at, i: F.coalesce(F.get(at, i + 1), n)
+        cut = let(F.concat(F.array(F.lit(0)), starts), lambda at: F.transform(at, lambda a, i: F.concat(
+            F.array_join(F.slice(words, a + 1, rest(at, i) - a), " "), F.when(rest(at, i) < n, " ").otherwise(""))))
         return F.when(n < 2 * REACH + 2, F.array(line)).otherwise(cut)
 
-    return let(F.split(line, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"), parts)
+    return let(F.split(line, " "), parts)
 
 
 def _lines(text: Column) -> Column:
     """The lines of ``text``, long ones wrapped; put together they give ``text`` again."""
-    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)"), _wrapped))
+    def ended(lines: Column) -> Column:
+        return F.transform(lines, lambda x, i: _wrapped(F.when(i < F.size(lines) - 1, F.concat(x, F.lit("\n"))).otherwise(x)))
+
+    return F.flatten(let(F.split(F.coalesce(text, F.lit("")), "\n"), ended))
 
 
 def line_windows(text: Column) -> Column:
