@@ -8,24 +8,28 @@ serves as the base to compare with.
 
 Scale: tasks add up counts before the shuffle.  The frequent words travel to
 the tasks in a table of bounded size; counts of rarer words are joined by
-hash.  The network's weights are fitted to a bounded sample of the training
-documents, its vocabulary and word chances come from all of them.
+hash.  The network learns from every training document, in the tasks that read
+them: each task goes on from common weights, and after every round only the
+weights travel, to be averaged.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quesito import storage
-from quesito.llm.frames import hashed_sample, spans
+from quesito.llm.frames import spans
 from quesito.llm.recurrent import Network
 
 #: Words of the network, after the entry for the end of a text and the one for all other words.
@@ -34,6 +38,12 @@ TABLE = 200_000
 SLICE = 16 << 20
 COUNTED = 400_000
 LEAST = 0.1
+#: Times that the weights are averaged; each round learns from its own share of the documents.
+ROUNDS = 4
+RATE = 0.04
+#: Words that a task learns from at once, and parts in which its weights travel.
+LEARNED = 2_000_000
+PARTS = 64
 
 
 def _texts(column: pa.Array) -> list[bytes]:
@@ -93,9 +103,6 @@ class WordScorer:
         """The network's entries for words at these places: 1 stands for all words beyond its vocabulary."""
         return np.where((places >= 0) & (places < VOCABULARY), places + 2, 1)
 
-    def fit(self, texts: list[bytes]) -> list[float]:
-        return self.network.fit([self.entries(self.numbers(t)[0]) for t in texts])
-
     def rows(self, texts: list[bytes]) -> list[tuple]:
         """Per text: number of words, of those in the table, of those beyond the network's vocabulary, their
         summed log counts and those of all words, log chance by the network, hashes of words not in the table."""
@@ -112,15 +119,66 @@ class WordScorer:
         return out
 
 
-def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", folds: int = 10,
-                    sample_documents: int = 3000) -> DataFrame:
+def _portions(batches: Iterator[pa.RecordBatch], known: dict[bytes, int]) -> Iterator[tuple[list[np.ndarray], int]]:
+    """The texts as entries of the network, in portions of about ``LEARNED`` words, and the words of each portion."""
+    held, n = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
+            held.append(WordScorer.entries(np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))))
+            n += len(words) + 1
+            if n >= LEARNED:
+                yield held, n
+                held, n = [], 0
+    if held:
+        yield held, n
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """One part of the weights, averaged over the tasks by the words they learned from."""
+    table = table.sort_by("task")
+    total = sum(np.frombuffer(v.as_py(), np.float32) * np.float64(n.as_py()) for v, n in zip(table["weights"], table["n"], strict=True))
+    mean = total / table["n"].to_numpy().sum()
+    return pa.table({"part": table["part"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+
+def fit_network(network: Network, words: list[str], training: DataFrame) -> None:
+    """Let ``network``, whose vocabulary is ``words``, learn from the text ``t`` of every row of ``training`` once.
+
+    The hash of ``k`` deals the rows out to the rounds.
+    """
+    context = training.sparkSession.sparkContext
+    known = {w.encode(): i for i, w in enumerate(words)}
+    for turn in range(ROUNDS):
+        common = context.broadcast((network, known))
+        rates = [RATE * (1 - x / ROUNDS) for x in (turn, turn + 1)]
+
+        def learn(batches, common=common, rates=rates):
+            own, total = copy.deepcopy(common.value[0]), 0
+            for texts, n in _portions(batches, common.value[1]):
+                own.fit(texts, lanes=min(512, max(128, n // 4096)), rate=rates[0], last_rate=rates[1])
+                total += n
+            if total:
+                parts = [x.tobytes() for x in np.array_split(own.weights(), PARTS)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(PARTS), pa.int32()), pa.array([TaskContext.get().partitionId()] * PARTS, pa.int32()),
+                     pa.array([total] * PARTS, pa.int64()), pa.array(parts, pa.binary())], ["part", "task", "n", "weights"])
+
+        share = training.where(F.pmod(F.xxhash64("k", F.lit("round")), F.lit(ROUNDS)) == turn).select("t")
+        learned = share.mapInArrow(learn, "part int, task int, n long, weights binary")
+        parts = learned.groupBy("part").applyInArrow(_average, "part int, weights binary").collect()  # PARTS rows
+        if parts:
+            network.set_weights(np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(parts)]))
+        common.destroy()
+
+
+def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Tokens are the words and one end.  Documents whose CRC-32 of the id is a
     multiple of ``folds`` are held out: nothing is learned from them.
     ``base_score`` is the unigram log10 probability, ``score`` the model's.
-    A null or empty text has one token, its end.  The network's weights are
-    fitted to about ``sample_documents`` training documents.
+    A null or empty text has one token, its end.
     """
     spark = docs.sparkSession
     folder = storage.fresh_dir(spark, "likelihood")
@@ -133,8 +191,7 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     words, top_counts = top["word"].to_pylist(), top["n"].to_numpy()
     in_network = int(top_counts[:VOCABULARY].sum())
     scorer = WordScorer(words, top_counts, ends, n_words - in_network)
-    sample = hashed_sample(training, F.col("k"), sample_documents, ends)
-    scorer.fit([(r["t"] or "").encode() for r in sample.orderBy(F.xxhash64("k"), "t").toLocalIterator()])
+    fit_network(scorer.network, words[:VOCABULARY], training)
     ready = spark.sparkContext.broadcast(scorer)
 
     def score(batches):

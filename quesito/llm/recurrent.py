@@ -163,12 +163,23 @@ class Network:
         g["embed"] = _row_sums(tokens, inner @ p["input"].T, len(p["embed"]))
         return loss, g, h
 
-    def fit(self, texts: Sequence[np.ndarray], *, lanes: int = 128, steps: int = 20, rounds: int = 1, rate: float = 0.02) -> list[float]:
+    def weights(self) -> np.ndarray:
+        """All weights end to end."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        """Take over what ``weights`` of a network of the same shape gave."""
+        ends = np.cumsum([v.size for v in self.p.values()])
+        for (k, v), part in zip(self.p.items(), np.split(flat, ends[:-1]), strict=True):
+            self.p[k] = part.reshape(v.shape).astype(np.float32)
+
+    def fit(self, texts: Sequence[np.ndarray], *, lanes: int = 128, steps: int = 20, rounds: int = 1, rate: float = 0.02,
+            last_rate: float = 0.0) -> list[float]:
         """Learn from ``texts`` by truncated backpropagation; returns the mean loss per word of each round.
 
         The texts, each with its end, lie end to end in ``lanes`` parallel
         lanes.  Each window of ``steps`` words starts from the state that the
-        one before it left.
+        one before it left.  The rate falls from ``rate`` to ``last_rate``.
         """
         if not len(texts):
             return []
@@ -186,7 +197,7 @@ class Network:
                 loss, gradients, h = self._window(h, inputs[at : at + steps], stream[at : at + steps])
                 total += loss
                 n += 1
-                pace = rate * (1 - n / (updates + 1)) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
+                pace = (rate + (last_rate - rate) * n / (updates + 1)) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
                 scale = 1 / (lanes * steps)
                 for k, g in gradients.items():
                     g = np.clip(g * scale, -1, 1)

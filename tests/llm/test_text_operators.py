@@ -246,6 +246,18 @@ def test_likelihood_against_direct_counts(spark, odd_docs, monkeypatch):
     assert likelihood.score_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_word_order_is_learned_from_all_documents(spark):
+    chosen = random.Random(13)
+    row = WORDS["en"]
+    texts = [" ".join(row[(i + k) % len(row)] for k in range(14)) for i in range(9000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)))
+    # the third with the smallest hashes has no order; the rest must still teach the network
+    mixed = [(r["doc_id"], " ".join(chosen.sample(r["text"].split(), 14)) if r["part"] < (1 << 30) / 3 else r["text"]) for r in docs.collect()]
+    scored = likelihood.score_documents(spark.createDataFrame(mixed, "doc_id long, text string")).where("held_out")
+    in_order = scored.join(docs.where(F.col("part") >= (1 << 30) / 3), "doc_id").agg(F.sum("score"), F.sum("base_score")).first()
+    assert in_order[0] > 0.7 * in_order[1]
+
+
 def test_network_learns_context_and_carries_state():
     model = Network(np.array([10.0, 10, 10, 10, 10]), 2)
     texts = [np.array([1 + (i + k) % 4 for i in range(30)]) for k in range(200)]
