@@ -8,8 +8,8 @@ keeps too little of its own text is rejected.  Measures within the document
 give a first verdict.
 
 Copies of one document would make all its lines look common.  So documents
-are told apart by content, by the smallest hash among their lines: copies and
-near copies mostly count as one.
+are told apart by the hash of all their normalised lines: exact copies count as
+one.
 
 Scale: DataFrame functions only.  Lines travel as hashes, are made distinct
 within tasks first, and only lines above the limits are joined back, in a
@@ -107,7 +107,7 @@ def judge_documents(
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     staged = storage.stage(measures.select("row", "id", "host", "lines", "m.*").withColumn("base_failed", failed),
                            storage.fresh_dir(docs.sparkSession, "document-measures"))
-    content = F.array_min(F.col("lines.hash"))
+    content = F.when(F.size("lines") > 0, F.xxhash64("lines.hash"))
     held = staged.select("row", "host", content.alias("content"), F.inline("lines"))
     common = held.groupBy("host", "hash").agg(F.count_distinct("content").alias("n_documents")).where(F.col("n_documents") >= min_documents)
     hosts = staged.select("host", content.alias("content")).groupBy("host").agg(F.count_distinct("content").alias("n_host"))

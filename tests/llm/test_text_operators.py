@@ -102,6 +102,16 @@ def test_quality_measures_and_common_lines(spark, odd_docs):
     assert rules.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_with_few_own_lines_count_singly(spark):
+    chosen = random.Random(14)
+    letters = lambda n: " ".join("".join(chosen.choice("abdeghilmnorstu") for _ in range(6)) for _ in range(n))
+    menu = "\n".join(letters(4) for _ in range(8))
+    copied = f"{letters(12)}\n{letters(12)}"
+    rows = [(i, f"{menu}\n{letters(3)}", "en", "s") for i in range(40)] + [(i, copied, "en", "t") for i in range(40, 80)]
+    kept = {r["doc_id"]: r["kept"] for r in rules.judge_documents(frame(spark, rows)).collect()}
+    assert not any(kept[i] for i in range(40)) and all(kept[i] for i in range(40, 80))
+
+
 def test_later_copies_of_three_lines_go(spark):
     a, b, c, d, e = (f"line {x} of words" for x in "abcde")
     docs = frame(spark, [(1, "\n".join([a, b, c, d]), "", ""), (2, "\n".join([e, a, "", b, c, "end"]), "", ""), (3, f"{a}\n{b}", "", ""),
