@@ -23,7 +23,7 @@ from quesito.llm.queries import vocabulary_path
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text is in a known language."""
     name = free_name(docs, "language")
-    told = language.identify_language(docs, F.col("text"), key=F.col("doc_id"), declared=F.col("lang"), host=F.col("source"),
+    told = language.identify_language(docs, F.col("text"), declared=F.col("lang"), host=F.col("source"),
                                       result=name)
     return told.where(F.col(name)["accepted"]).select(*docs.columns)
 

@@ -3,7 +3,7 @@
 For each document four sources are added up as log probabilities:
 
 - **text**: how likely its letter triples are in each language.  The counts
-  are learned from documents that declare a language;
+  are learned from all documents that declare a language;
 - **declaration**: the language the markup (or a metadata column) declares,
   right with a stated reliability;
 - **address suffix**: a country suffix such as ``.de`` speaks for the
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quesito.llm.frames import free_name, hashed_sample
+from quesito.llm.frames import free_name
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -127,29 +127,40 @@ def declared_code(value: Column) -> Column:
     return F.nullif(code, F.lit(""))
 
 
-def learn_text_model(docs: DataFrame, text: Column, declared: Column, languages: list[str], key: Column,
-                     sample_rows: int) -> TextModel:
-    """Count letter triples per declared language over about ``sample_rows`` documents."""
-    labelled = docs.select(key.alias("k"), text.alias("t"), declared.alias("l")).where(F.col("l").isin(languages))
-    sample = hashed_sample(labelled, F.col("k"), sample_rows)
+def learn_text_model(docs: DataFrame, text: Column, declared: Column, languages: list[str]) -> TextModel:
+    """Count letter triples per declared language over all documents that declare one of ``languages``."""
+    labelled = docs.select(text.alias("t"), declared.alias("l")).where(F.col("l").isin(languages))
 
     def count(batches):
         total = np.zeros((len(languages), BUCKETS + 1), np.int64)
         singles = np.zeros(256, np.int64)
+        waiting: dict[str, list[np.ndarray]] = {}
+        held = 0
+
+        def add_up():
+            for name, codes in waiting.items():
+                total[languages.index(name)] += np.bincount(np.concatenate(codes), minlength=BUCKETS + 1)
+            waiting.clear()
+
         for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for i, name in enumerate(batch.column(2).to_pylist()):
+            data, offsets = text_bytes(batch.column(0))
+            for i, name in enumerate(batch.column(1).to_pylist()):
                 for lo in range(offsets[i], max(offsets[i + 1] - 2, offsets[i]), PIECE):
                     hi = min(lo + PIECE + 2, offsets[i + 1])
-                    total[languages.index(name)] += np.bincount(_triples(data, lo, hi), minlength=BUCKETS + 1)
+                    waiting.setdefault(name, []).append(_triples(data, lo, hi))
                     singles += np.bincount(LETTERS[data[lo:hi]], minlength=256)
+                    held += hi - lo
+                    if held > PIECE:
+                        add_up()
+                        held = 0
+        add_up()
         total = np.vstack([total[:, :BUCKETS], np.pad(singles, (0, BUCKETS - 256))])
         row, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
             [pa.array(row, pa.int64()), pa.array(bucket, pa.int64()), pa.array(total[row, bucket], pa.int64())],
             ["row", "bucket", "n"])
 
-    counted = sample.mapInArrow(count, "row long, bucket long, n long").groupBy("row", "bucket").agg(F.sum("n").alias("n"))
+    counted = labelled.mapInArrow(count, "row long, bucket long, n long").groupBy("row", "bucket").agg(F.sum("n").alias("n"))
     table = np.zeros((len(languages) + 1, BUCKETS))
     found = counted.toArrow()  # at most BUCKETS rows for each language
     table[found["row"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
@@ -189,9 +200,9 @@ def host_priors(docs: DataFrame, host: Column, suffix: Column, declared: Column,
 
 
 def identify_language(
-    docs: DataFrame, text: Column, *, key: Column, declared: Column | None = None, host: Column | None = None,
+    docs: DataFrame, text: Column, *, declared: Column | None = None, host: Column | None = None,
     suffix: Column | None = None, result: str = "language", reliability: float = 0.9, suffix_reliability: float = 0.7,
-    unknown_prior: float = 1e-3, sample_rows: int = 20_000, min_documents: int = 5, broadcast_hosts: int = 100_000,
+    unknown_prior: float = 1e-3, min_documents: int = 5, broadcast_hosts: int = 100_000,
 ) -> DataFrame:
     """``docs`` with a struct column ``result``: ``code``, ``confidence`` and ``accepted``.
 
@@ -214,7 +225,7 @@ def identify_language(
                                               F.lit(False).alias("accepted")))
     total = sum(n for _, n in shares)
     overall = [n / total for _, n in shares]
-    model = learn_text_model(docs, text, declared, languages, key, sample_rows)
+    model = learn_text_model(docs, text, declared, languages)
     priors = host_priors(docs, host, suffix, declared, languages, overall)
     if priors.limit(broadcast_hosts + 1).count() <= broadcast_hosts:
         priors = F.broadcast(priors)

@@ -25,7 +25,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, from its text, declared language and source."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
-    told = language.identify_language(docs, F.col("text"), key=F.col("doc_id"), declared=F.col("lang"), host=F.col("source"))
+    told = language.identify_language(docs, F.col("text"), declared=F.col("lang"), host=F.col("source"))
     return told.select("doc_id", F.col("language.code").alias("language"), F.col("language.confidence").alias("confidence"),
                        F.col("language.accepted").alias("kept"))
 
@@ -37,7 +37,7 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
         "page_id", F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ").alias("text"),
         F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z-]+)", 1).alias("declared"),
         F.nullif(host, F.lit("")).alias("host"), F.regexp_extract(host, r"\.([a-z]+)$", 1).alias("suffix"))
-    told = language.identify_language(web, F.col("text"), key=F.col("page_id"), declared=F.col("declared"),
+    told = language.identify_language(web, F.col("text"), declared=F.col("declared"),
                                       host=F.col("host"), suffix=F.col("suffix"))
     return told.select("page_id", F.col("language.code").alias("language"), F.col("language.confidence").alias("confidence"),
                        F.col("language.accepted").alias("kept"))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -49,19 +50,29 @@ def vocabulary() -> str:
 
 
 def test_language_follows_text_and_other_evidence(spark, odd_docs):
-    told = language.identify_language(odd_docs, F.col("text"), key=F.col("doc_id"), declared=F.col("lang"), host=F.col("source"), result="hash")
+    told = language.identify_language(odd_docs, F.col("text"), declared=F.col("lang"), host=F.col("source"), result="hash")
     assert told.columns == [*odd_docs.columns, "hash_"] and told.count() == odd_docs.count()
     found = {r["doc_id"]: r["hash_"] for r in told.collect()}
     assert all(found[i]["code"] == ("en" if i % 3 else "de") and found[i]["accepted"] for i in range(40))
     assert not any(found[i]["accepted"] for i in (100, 101, 102))
     wrong = frame(spark, [(r["doc_id"], r["text"], "de" if r["doc_id"] == 1 else r["lang"], r["source"]) for r in odd_docs.where("doc_id < 40").collect()])
-    told = language.identify_language(wrong, F.col("text"), key=F.col("doc_id"), declared=F.col("lang"), host=F.col("source"))
+    told = language.identify_language(wrong, F.col("text"), declared=F.col("lang"), host=F.col("source"))
     assert told.where("doc_id = 1").first()["language"]["code"] == "en"  # the text outweighs a wrong declaration
 
 
+def test_rare_language_is_learned_in_a_large_table(spark):
+    chosen = random.Random(15)
+    rare = [(-i, sentence(chosen, "de"), "de") for i in range(1, 9)]
+    common = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("over the green river").alias("text"), F.lit("en").alias("lang"))
+    docs = common.unionByName(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    model = language.learn_text_model(docs, F.col("text"), F.col("lang"), ["de", "en"])
+    likely, _ = model.evidence(pa.array([t for _, t, _ in rare]))
+    assert (likely.argmax(axis=1) == 0).all()
+
+
 def test_language_of_empty_and_undeclared_tables(spark, odd_docs):
     for docs in (odd_docs.limit(0), odd_docs.withColumn("lang", F.lit(None).cast("string"))):
-        told = language.identify_language(docs, F.col("text"), key=F.col("doc_id"), declared=F.col("lang"))
+        told = language.identify_language(docs, F.col("text"), declared=F.col("lang"))
         assert {r["language"]["code"] for r in told.collect()} <= {"und"}
 
 
