@@ -4,7 +4,8 @@ An item may differ from the document's passage in up to ``k`` characters
 (inserted, deleted or replaced).  Cut into ``k + 1`` pieces, at least one
 piece then stands in the document unchanged.  All pieces of all items are
 looked up in one pass over the text; around each hit the edit distance is
-computed with Myers' bit-parallel method, one step per character.
+computed with Myers' bit-parallel method, one step per character.  Short items
+must stand there unchanged and as whole words.
 
 Scale: a map over the documents.  The items travel to the tasks in blocks of
 bounded size; a benchmark larger than one block costs one pass per block.
@@ -12,6 +13,7 @@ bounded size; a benchmark larger than one block costs one pass per block.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,7 +24,10 @@ from pyspark.sql import functions as F
 from quesito.llm.frames import free_name
 
 ERROR_SHARE = 0.08
+#: Shorter items are searched without errors, at word borders.
 LEAST_CHARS = 30
+#: Letters of scripts that put no spaces between words: a word may begin or end at any of them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCK_CHARS = 8_000_000
 
 
@@ -60,11 +65,17 @@ def closest(masks: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def _within_word(text: str, at: int) -> bool:
+    """Whether the characters before and after place ``at`` belong to one word."""
+    pair = text[at - 1 : at + 1] if at else ""
+    return len(pair) == 2 and all(c.isalnum() for c in pair) and not UNSPACED.search(pair)
+
+
 class PieceIndex:
     """Search automaton over the pieces of many items."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float) -> None:
-        self.items = [(key, text, int(len(text) * error_share)) for key, text in items]
+        self.items = [(key, text, int(len(text) * error_share) if len(text) >= LEAST_CHARS else 0) for key, text in items]
         self.masks: dict[int, dict[str, int]] = {}
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, errors) in enumerate(self.items):
@@ -86,6 +97,10 @@ class PieceIndex:
                     spots.setdefault(n, []).append(end + 1 - offset)
         for n, starts in spots.items():
             key, item, errors = self.items[n]
+            if len(item) < LEAST_CHARS:
+                if any(not _within_word(text, at) and not _within_word(text, at + len(item)) for at in starts):
+                    yield key, 0
+                continue
             if item in text:
                 yield key, 0
                 continue
@@ -104,11 +119,11 @@ class PieceIndex:
 
 def _blocks(items: DataFrame, key: str, text: str, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The items in plain form, in blocks of about ``block_chars`` characters."""
-    kept = items.select(F.col(key).alias("k"), F.col(text).alias("t")).where(F.length("t") >= LEAST_CHARS)
+    kept = items.select(F.col(key).alias("k"), F.col(text).alias("t")).where(F.length("t") > 0)
     blocks = 1 + (kept.agg(F.sum(F.length("t"))).first()[0] or 0) // block_chars
     for n in range(blocks):
         part = kept.where(F.pmod(F.xxhash64("k", "t"), F.lit(blocks)) == n)
-        yield sorted({(r["k"], t) for r in part.collect() if r["k"] is not None and len(t := plain(r["t"])) >= LEAST_CHARS})
+        yield sorted({(r["k"], t) for r in part.collect() if r["k"] is not None and (t := plain(r["t"]))})
 
 
 def _search(text: Column, items: list[tuple[int, str]], error_share: float) -> Column:
@@ -127,10 +142,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", tex
                item_text: str = "text", error_share: float = ERROR_SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, ``item_id`` and the edit ``distance``.
 
-    The budget of an item is ``error_share`` of its characters.  Case and
-    the amount of white space make no difference.  Items with a null id or
-    under 30 characters are not searched, and null or empty documents hold
-    none.  Repeated documents give repeated rows.
+    The budget of an item is ``error_share`` of its characters, and none
+    under 30 characters, where only whole words count.  Case and the amount
+    of white space make no difference.  Items with a null id or without text
+    are not searched, and null or empty documents hold none.  Repeated documents give repeated rows.
     """
     found = None
     for block in _blocks(items, item_id, item_text, block_chars):

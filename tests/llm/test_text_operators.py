@@ -214,6 +214,13 @@ def test_leaks_within_the_edit_budget(spark, odd_docs):
     assert leaks.find_leaks(docs, items.limit(0)).count() == 0 and leaks.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = frame(spark, [(1, "Q: Who wrote  Faust? A: Goethe", "", ""), (2, "who wrote faust?ian", "", ""), (3, "他问日本的首都是哪里然后走了", "", ""),
+                         (4, "a cartwheel", "", ""), (5, "the cart, wheel", "", ""), (6, "who wrote fausd?", "", "")])
+    items = spark.createDataFrame([(1, "who wrote Faust?"), (2, "日本的首都是哪里"), (3, "cart"), (4, " "), (5, "")], "item_id long, text string")
+    assert sorted(map(tuple, leaks.find_leaks(docs, items).collect())) == [(1, 1, 0), (2, 1, 0), (3, 2, 0), (5, 3, 0)]
+
+
 def test_bit_parallel_distance_equals_the_table():
     chosen = random.Random(8)
     for _ in range(200):
