@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quesito.llm import bpe, chats, language, leaks, likelihood, pages, passages, rules, simhash, trees
+from quesito import storage
+from quesito.llm import bpe, chats, language, leaks, likelihood, pages, passages, rules, simhash, token_shards, trees
 
 
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
+DOCUMENT_END = 2
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """Path of the byte-level vocabulary; the folder defaults to the setting TOKENIZER_DIR."""
-    return f"{(folder or os.environ['TOKENIZER_DIR']).rstrip('/')}/{VOCABULARY}"
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """Path of a vocabulary (default: the byte-level one); the folder defaults to the setting TOKENIZER_DIR."""
+    return f"{(folder or os.environ['TOKENIZER_DIR']).rstrip('/')}/{name}"
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +95,14 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page, without menus, notices, comments and the like."""
     found = pages.extract_main_text(_table(spark, root, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as read back from token files: where its ids start, how many there are, and their CRC-32."""
+    path = storage.fresh_dir(spark, "token-shards")
+    token_shards.write_shards(_table(spark, root, "documents"), path, vocabulary_path(name=WORD_VOCABULARY), DOCUMENT_END)
+    return token_shards.read_documents(spark, path, "ids_crc32 long", _checksum)
+
+
+def _checksum(ids: np.ndarray) -> int:
+    return zlib.crc32(ids.astype("<u4").tobytes())
