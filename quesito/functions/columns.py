@@ -7,6 +7,8 @@ code generation; none needs a Python worker.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,6 +148,16 @@ def all_no(columns: Iterable[str | Column]) -> Column:
     return out
 
 
+def any_answered(columns: Iterable[str], code: str) -> Column:
+    """True when at least one raw answer is exactly ``code``; never NULL."""
+    return reduce(or_, [F.col(c).eqNullSafe(code) for c in columns])
+
+
+def all_answered(columns: Iterable[str], code: str) -> Column:
+    """True when every raw answer is exactly ``code``; never NULL."""
+    return reduce(and_, [F.col(c).eqNullSafe(code) for c in columns])
+
+
 def symptomatic(columns: Iterable[str | Column] = SYMPTOM_COLUMNS) -> Column:
     """A response is symptomatic when any of the five symptoms is 'Sim'."""
     return any_yes(columns)

@@ -18,6 +18,10 @@ from quesito.functions.columns import decode
 from quesito.spec import SURVEY
 
 
+#: Bytes that a broadcast row takes beside its texts.
+OVERHEAD = 64
+
+
 class DuplicateCodeError(ValueError):
     """Raised when a codebook repeats a (variable, code): joining it would multiply rows."""
 
@@ -33,7 +37,7 @@ def require_unique_codes(codebook: DataFrame) -> None:
 
 def decode_from_table(df: DataFrame, codebook: DataFrame,
                       targets: Mapping[str, str] | None = None, keep: tuple[str, ...] = (),
-                      broadcast_rows: int = 100_000) -> DataFrame:
+                      literal_codes: int = 200, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Label ``df``'s coded columns by joining the codebook.
 
     ``targets`` maps each source variable to the column it fills (default:
@@ -42,15 +46,16 @@ def decode_from_table(df: DataFrame, codebook: DataFrame,
     equals no code exactly gives NULL.  The codebook must not repeat a
     (variable, code), so rows never multiply.
 
-    The codebook is read once.  Up to ``broadcast_rows`` codes, each variable's
-    codes travel to the tasks as a map, so labelling is a projection without
-    any join.  A larger codebook is joined instead, one variable at a time.
+    Up to ``literal_codes`` codes become maps in the plan, so labelling is a
+    projection without any join.  A larger codebook is joined, one variable at
+    a time.  Its codes and labels are broadcast if they take up to
+    ``broadcast_bytes`` together, so a row costs the same for any number of codes.
     Output: ``keep`` columns, then the targets in order.
     """
     targets = dict(targets or SURVEY.targets)
     book = codebook.select("variable", "code", "label", "target_column")
-    rows = book.limit(broadcast_rows + 1).collect()
-    if len(rows) <= broadcast_rows:
+    rows = book.limit(literal_codes + 1).collect()
+    if len(rows) <= literal_codes:
         twice = [k for k, n in Counter((r["variable"], r["code"]) for r in rows).items() if n > 1]
         if twice:
             raise DuplicateCodeError(f"codebook repeats (variable, code): {sorted(twice, key=str)[:5]}")
@@ -62,6 +67,8 @@ def decode_from_table(df: DataFrame, codebook: DataFrame,
             (decode(F.col(f"`{v}`"), codes[v, t]) if v in df.columns and (v, t) in codes else F.lit(None).cast("string")).alias(t)
             for v, t in targets.items()])
     require_unique_codes(codebook)
+    entry = F.octet_length(F.concat_ws("", "variable", "code", "label", "target_column")) + OVERHEAD
+    small = book.agg(F.sum(entry)).first()[0] <= broadcast_bytes
     out = df
     for i, (variable, target) in enumerate(targets.items()):
         if variable not in df.columns:
@@ -70,5 +77,5 @@ def decode_from_table(df: DataFrame, codebook: DataFrame,
         part = book.filter((F.col("variable") == variable) & (F.col("target_column") == target)).select(
             F.col("code").alias(f"_code{i}"), F.col("label").alias(f"_lab{i}")
         )
-        out = out.join(part, out[f"`{variable}`"] == part[f"_code{i}"], "left").drop(f"_code{i}")
+        out = out.join(F.broadcast(part) if small else part, out[f"`{variable}`"] == part[f"_code{i}"], "left").drop(f"_code{i}")
     return out.select(*keep, *[F.col(f"_lab{i}").alias(t) for i, t in enumerate(targets.values())])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quesito.functions.columns import char_length, rate
@@ -111,6 +111,20 @@ def reconcile_counts(left: DataFrame, right: DataFrame, left_name: str = "curate
     )
 
 
+def content_diff(left: DataFrame, right: DataFrame, columns: Sequence[str] = SERVING_COLUMNS,
+                 left_name: str = "curated_copies", right_name: str = "serving_copies") -> DataFrame:
+    """Combinations of ``columns`` that occur a different number of times in the two tables, with both numbers.
+
+    Text compares exactly and NULL equals NULL.  One aggregation over both
+    tables, so a combination that very many rows share is counted within
+    tasks first, and no join is needed.
+    """
+    both = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+    counts = both.groupBy(*columns).agg(F.sum("_l").alias(left_name), F.sum("_r").alias(right_name))
+    return counts.where(F.col(left_name) != F.col(right_name))
+
+
 # ---------------------------------------------------------------- widths
 
 
@@ -192,14 +206,14 @@ def unmapped_code_profile(raw: DataFrame, codebook: DataFrame, variables: Sequen
     scan or join is needed for it.
     """
     present = [v for v in variables if v in raw.columns]
-    counts = value_counts(raw, present).withColumn(
-        "_total", F.sum("rows").over(Window.partitionBy("variable"))
-    )
+    counts = value_counts(raw, present)
+    totals = counts.groupBy("variable").agg(F.sum("rows").alias("_total"))
     codes = codebook.select("variable", F.col("code").alias("raw_value"))
     known = codebook.select("variable").distinct()
     return (
         counts.filter(F.col("raw_value").isNotNull())
         .join(known, "variable", "left_semi")
         .join(codes, ["variable", "raw_value"], "left_anti")
+        .join(F.broadcast(totals), "variable")  # one row for each of ``variables``
         .select("variable", "raw_value", F.col("rows").cast("bigint"), rate("rows", "_total").alias("share"))
     )

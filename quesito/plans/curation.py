@@ -22,7 +22,7 @@ from quesito.sinks.files import append_partitions, overwrite_partitions
 from quesito.sources import legacy, tables
 from quesito.sources.csv import SOURCE_FILE, read_raw
 from quesito.spec import SURVEY, WANTED_COLUMNS, SurveySpec
-from quesito.storage import broadcast_if_small, fresh_dir, shared_dir
+from quesito.storage import broadcast_if_small, fresh_dir, stage
 from quesito.functions.columns import period_month, period_year, with_period
 
 
@@ -109,9 +109,8 @@ def legacy_to_curated(spark: SparkSession, lines: DataFrame, files: DataFrame, d
     """Curate older irregular files: parse each line by its file's layout, then label it.
 
     Returns the labelled rows keyed by file_id and line_no.  With ``dst`` they
-    are also appended to the curated store there (without the keys).  The
-    labelled rows are checkpointed to the shared folder first, so the append
-    and the returned frame do not parse the files twice.
+    are also appended to the curated store there (without the keys), from a
+    copy in the shared checkpoint folder, which the returned frame reads.
     """
     if strict:
         missing = legacy.missing_columns(lines, files, spec.wanted)
@@ -125,8 +124,7 @@ def legacy_to_curated(spark: SparkSession, lines: DataFrame, files: DataFrame, d
     labelled = labelled.select("file_id", "line_no", *spec.curated_columns)
     if dst is None:
         return labelled
-    shared_dir(spark)
-    labelled = labelled.checkpoint(eager=True)
+    labelled = stage(labelled, fresh_dir(spark, "legacy-labelled"))
     write_curated(labelled.drop("file_id", "line_no"), dst, spec, append=True)
     return labelled
 
@@ -200,6 +198,21 @@ def touched_periods(files: DataFrame, since: dt.datetime) -> DataFrame:
     )
 
 
+def recurate(spark: SparkSession, raw: DataFrame, touched: DataFrame, store: str, spec: SurveySpec = SURVEY,
+             lines: DataFrame | None = None, files: DataFrame | None = None) -> None:
+    """Rebuild the ``touched`` periods (ano, mes) of the store from all their raw rows, and from older files' ``lines``.
+
+    Only partitions that get rows are replaced.
+    """
+    periods = broadcast_if_small(touched, 100_000)
+    batch = curate(with_period(raw).join(periods, ["ano", "mes"], "left_semi").drop("ano", "mes"), SOURCE_FILE, spec)
+    if lines is not None:
+        theirs = with_period(files).join(periods, ["ano", "mes"], "left_semi").drop("ano", "mes")
+        old = lines.join(broadcast_if_small(theirs.select("file_id"), 1_000_000), "file_id", "left_semi")
+        batch = batch.unionByName(legacy_to_curated(spark, old, theirs, spec=spec).drop("file_id", "line_no"))
+    write_curated(batch, store, spec)
+
+
 def recurate_late_periods(spark: SparkSession, raw: DataFrame, files: DataFrame, store: str,
                           state_path: str, since: dt.datetime, spec: SurveySpec = SURVEY,
                           overlap: dt.timedelta = OVERLAP) -> str:
@@ -214,9 +227,7 @@ def recurate_late_periods(spark: SparkSession, raw: DataFrame, files: DataFrame,
     time a file needs to enter the manifest.
     """
     started = dt.datetime.now(dt.timezone.utc)
-    touched = touched_periods(files, next_cut_off(spark, state_path, since, overlap))
-    batch = with_period(raw).join(broadcast_if_small(touched, 100_000), ["ano", "mes"], "left_semi")
-    write_curated(curate(batch.drop("ano", "mes"), SOURCE_FILE, spec), store, spec)
+    recurate(spark, raw, touched_periods(files, next_cut_off(spark, state_path, since, overlap)), store, spec)
     record_last_run(spark, state_path, started)
     return store
 

@@ -55,29 +55,43 @@ def audit(tagged: DataFrame, n: int = 50) -> tuple[str, int, int]:
     return format_audit(listing), total, bad
 
 
+def _quarantine(path: str, rows: DataFrame, mode: str, periods: DataFrame) -> None:
+    """Keep over-width ``rows`` under ``path``, with the same periods replaced there as in the table."""
+    place = ParquetTarget(path, rows.schema)
+    if mode == "append":
+        place.append(rows)
+        return
+    spark = rows.sparkSession
+    if mode == "replace" and place.exists(spark):
+        held = place.read(spark).select(*periods.columns).distinct().collect()  # survey months
+        periods = periods.unionByName(spark.createDataFrame(held, periods.schema))
+    place.replace_periods(rows, periods)
+
+
 def curated_to_serving(curated: DataFrame, target, mode: str = "append",
                        quarantine_path: str | None = None, log: Callable[[str], None] = print,
-                       spec: SurveySpec = SURVEY) -> LoadReport:
+                       spec: SurveySpec = SURVEY, periods: DataFrame | None = None) -> LoadReport:
     """Load the curated rows into ``target`` (a JDBC or Parquet serving target).
 
     ``mode``: 'append' (default; a rerun loads the rows again), 'replace'
     (empty the table keeping its definition, then load) or 'upsert' (replace
-    only the periods present in the curated rows).  Widths are checked before
-    the table is touched; over-width rows are written to ``quarantine_path``
-    (by default a new folder under the shared one) instead of being loaded.
-    The quarantine is partitioned by period.  Like the table, it gets the rows
-    again when an append is repeated; the other modes replace its periods.
+    only the periods present in the curated rows, or all of ``periods``).
+    Widths are checked before the table is touched; over-width rows are
+    written to ``quarantine_path`` (by default a new folder under the shared
+    one) instead of being loaded.  The quarantine follows the table: an append
+    adds to it, the other modes replace the same periods there, so rows that
+    were corrected since leave it.
     """
     if mode not in ("append", "replace", "upsert"):
         raise ValueError(f"unknown load mode {mode!r}")
     tagged = prepare(curated, spec)
     text, total, bad = audit(tagged)
     log(text)
+    touched = (tagged if periods is None else periods).select("ano", "mes")
     fits = tagged.filter(F.col("failed_column").isNull()).drop("failed_column")
-    if bad:
+    if bad or quarantine_path:
         quarantine_path = quarantine_path or fresh_dir(curated.sparkSession, "over-width")
-        (tagged.filter(F.col("failed_column").isNotNull()).write.partitionBy("ano", "mes")
-         .option("partitionOverwriteMode", "dynamic").mode("append" if mode == "append" else "overwrite").parquet(quarantine_path))
+        _quarantine(quarantine_path, tagged.filter(F.col("failed_column").isNotNull()), mode, touched)
         log(f"{bad} rows exceed a serving column width and are quarantined in {quarantine_path}")
     target.create(fits)
     if mode == "append":
@@ -85,7 +99,7 @@ def curated_to_serving(curated: DataFrame, target, mode: str = "append",
     elif mode == "replace":
         target.replace(fits)
     else:
-        upsert_by_period(fits.sparkSession, target, fits, spec, log, periods=tagged)
+        upsert_by_period(fits.sparkSession, target, fits, spec, log, periods=touched)
     return LoadReport(text, total - bad, bad, quarantine_path if bad else None)
 
 

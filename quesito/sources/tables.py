@@ -13,7 +13,12 @@ A warehouse folder holds one Parquet dataset per table, ``<root>/<name>.parquet`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quesito.operators.conform import require_columns
 from quesito.spec import SURVEY, SurveySpec
@@ -65,6 +70,12 @@ def read_curated(spark: SparkSession, path: str, spec: SurveySpec = SURVEY) -> D
     return df
 
 
+def in_partitions(partitions: Sequence[Row]) -> Column:
+    """Condition for the rows of ``partitions`` (rows of partition columns); Spark prunes all other folders."""
+    same = [reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in p.asDict().items()]) for p in partitions]
+    return reduce(or_, same, F.lit(False))
+
+
 def register_table(spark: SparkSession, name: str, path: str, spec: SurveySpec = SURVEY) -> DataFrame:
     """Make the partitioned curated store readable by ``name``.
 

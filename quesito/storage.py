@@ -10,8 +10,6 @@ settings.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -65,32 +63,10 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return system.exists(located) and len(system.listStatus(located)) > 0
 
 
-def publish_once(df: DataFrame, path: str, write: Callable[[DataFrame, str], None], key: str) -> None:
-    """Add the files that ``write(df, folder)`` makes to the dataset at ``path``, once for each ``key``.
-
-    The files are first written to a hidden folder of the dataset, which gets
-    its final name when it is complete, and then moved into place.  A repeated
-    call finds that folder and only moves what is left in it, so a job that
-    stopped anywhere in between can simply be run again.
-    """
-    spark = df.sparkSession
-    done = f"{path.rstrip('/')}/.published/{key}"
-    folder, system = _located(spark, done)
-    if not system.exists(folder):
-        write(df, f"{done}.part")
-        if not system.rename(_located(spark, f"{done}.part")[0], folder):
-            raise OSError(f"could not rename {done}.part")
-    listed, waiting = system.listFiles(folder, True), []
-    while listed.hasNext():
-        waiting.append(listed.next().getPath())
-    root = qualified(spark, done)
-    for file in waiting:
-        if file.getName().startswith(("_", ".")):
-            continue
-        place = _located(spark, path.rstrip("/") + file.toString()[len(root):])[0]
-        system.mkdirs(place.getParent())
-        if not system.exists(place) and not system.rename(file, place):
-            raise OSError(f"could not move {file.toString()} to {place.toString()}")
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` ran to its end."""
+    located, system = _located(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return system.exists(located)
 
 
 def discard(spark: SparkSession, path: str) -> None:

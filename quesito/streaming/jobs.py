@@ -8,8 +8,8 @@ uncommitted one is replayed with the same input.
 
 Exactly-once output comes from the sink:
 
-* the curated store, which batch jobs share, gets the files of each batch once
-  (``storage.publish_once``): a replay finds what the first attempt wrote;
+* the curated store, which batch jobs share, gets the partitions that a batch
+  touches from a copy of their new contents: a replay uses the same copy;
 * file sinks (line dedup, late-row alerts) record each committed batch in the
   sink's ``_spark_metadata`` log, and readers of the sink see only committed
   files;
@@ -36,6 +36,7 @@ from quesito.functions.columns import lag_days, with_period
 from quesito.operators.conform import conform_curated
 from quesito.operators.harmonize import harmonize
 from quesito.sinks.files import overwrite_partitions
+from quesito.sources import tables
 from quesito.spec import SURVEY, WANTED_COLUMNS, SurveySpec
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -56,23 +57,36 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 def curate_stream(raw: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
                   spec: SurveySpec = SURVEY) -> StreamingQuery:
-    """Curate raw rows as they arrive, appending to the partitioned curated store.
+    """Curate raw rows as they arrive, adding them to the partitioned curated store.
 
     Stateless: one projection per micro-batch.  Late rows go to their own
     period's partition.  A row without a period fails the batch before
     anything is added.  ``store`` is the one that batch jobs use: they may fill
     it before, and rebuild its periods afterwards.  A store that keeps a
     stream's own file log is refused, since its readers would see no other file.
+
+    The partitions that a batch touches are written to the checkpoint folder
+    as they shall be, old rows and new, and then replaced in the store.  A
+    batch that stopped anywhere in between replaces them again from that copy.
+    So let a stopped stream finish its batch before another job changes the
+    store.  Give each batch many files (a daily run, say), since it rewrites
+    the partitions it adds to.
     """
     spark = raw.sparkSession
     if storage.has_files(spark, f"{store.rstrip('/')}/_spark_metadata"):
         raise ValueError(f"{store} keeps a stream's file log, which hides files written otherwise; copy it to a new store")
     curated = conform_curated(harmonize(raw, "source_file", spec), spec)
+    by = list(spec.partition_columns)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
-        storage.publish_once(batch, store, lambda df, path: overwrite_partitions(df, path, spec.partition_columns),
-                             f"{stream}-{batch_id}")
+        copy = f"{checkpoint.rstrip('/')}/partitions/turn={batch_id % 2}"
+        if not (storage.is_finished(spark, copy) and spark.read.parquet(copy).where(F.col("batch_id") == batch_id).head(1)):
+            touched = batch.select(*by).distinct().collect()  # survey months times states at the most
+            rows = batch
+            if storage.has_files(spark, store):
+                rows = rows.unionByName(conform_curated(tables.read_curated(spark, store).where(tables.in_partitions(touched)), spec))
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(copy)
+        overwrite_partitions(spark.read.parquet(copy).drop("batch_id"), store, by)
 
     return _start(curated.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger)
 

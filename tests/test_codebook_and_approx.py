@@ -23,10 +23,13 @@ def test_codebook_join_equals_literal_decode(spark, odd):
     assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, literal.select(*joined.columns).collect()))
 
 
-def test_codebook_join_without_broadcast_is_the_same(spark, small):
-    raw = tables.raw_answers(spark, small)
-    a = decode_from_table(raw, tables.codebook(spark, small), keep=("file_id", "line_no"))
-    b = decode_from_table(raw, tables.codebook(spark, small), keep=("file_id", "line_no"), broadcast_rows=1)
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_large_codebooks_give_the_same_labels(spark, small, broadcast_bytes):
+    raw, book = tables.raw_answers(spark, small), tables.codebook(spark, small)
+    more = spark.range(10_000).select(F.lit("UF").alias("variable"), F.format_string("x%d", "id").alias("code"), F.lit("XX").alias("label"),
+                                      F.lit("uf_sigla").alias("target_column"))
+    a = decode_from_table(raw, book, keep=("file_id", "line_no"))
+    b = decode_from_table(raw, book.unionByName(more), keep=("file_id", "line_no"), broadcast_bytes=broadcast_bytes)
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 

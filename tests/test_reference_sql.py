@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff
 from quesito.operators.conform import conform_curated
-from quesito.plans import audits, curation, panel, raw_reports, reports
+from quesito.plans import audits, curation, estimates, households, panel, raw_reports, reports
 from quesito.plans import sql as reference
 from quesito.plans.serving import curated_to_serving
 from quesito.sinks.files import append_partitions
@@ -41,6 +41,12 @@ RUNNERS = {
     "check_widths": audits.run_check_widths,
     "over_width_rows": audits.run_over_width_rows,
     "reconcile_counts": audits.run_reconcile_counts,
+    "serving_content_diff": audits.run_serving_content_diff,
+    "weighted_symptom_prevalence": estimates.run_weighted_symptom_prevalence,
+    "symptom_rate_revisions": estimates.run_symptom_rate_revisions,
+    "age_standardised_state_rates": estimates.run_age_standardised_state_rates,
+    "household_symptom_spread": households.run_household_symptom_spread,
+    "aid_by_income_fifth": households.run_aid_by_income_fifth,
     "symptom_overview": reports.run_symptom_overview,
     "care_seeking": reports.run_care_seeking,
     "benefits_by_care": reports.run_benefits_by_care,

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quesito import storage
+from quesito.functions.columns import with_period
 from quesito.plans import curation
 from quesito.sinks.files import append_partitions
 from quesito.sources import tables
-from quesito.streaming import jobs
+from quesito.spec import SYMPTOM_QUESTIONS
+from quesito.streaming import jobs, rates
 
 
 def test_dedup_state_is_evicted_behind_the_watermark(spark, small, tmp):
@@ -66,9 +67,10 @@ def test_stream_and_batch_jobs_share_a_store(spark, small, tmp):
         return tables.read_curated(spark, store).count()
 
     assert stream() == before + raw.count()
-    # a batch whose end was never recorded runs again, and adds nothing
+    # a batch whose end was never recorded runs again, and adds nothing, even if it stopped while partitions were replaced
     for file in Path(f"{tmp}/ck/commits").iterdir():
         file.unlink()
+    next(Path(store).glob("ano=*/mes=*/uf_sigla=SP")).rename(f"{tmp}/lost")
     assert stream() == before + raw.count()
     batch = curation.curate(raw).where("ano = 2020 AND mes = 7")
     kept = tables.read_curated(spark, store).where("ano = 2020 AND mes = 7").join(
@@ -87,8 +89,34 @@ def test_a_store_with_a_stream_log_is_refused(spark, small, tmp):
         jobs.curate_stream(stream, f"{tmp}/store", f"{tmp}/ck2")
 
 
-def test_files_are_published_once(spark, tmp):
-    write = lambda df, path: df.write.partitionBy("k").parquet(path)
-    for rows, key in ((5, "a"), (7, "a"), (0, "b"), (2, "c")):  # the second call repeats the first
-        storage.publish_once(spark.range(rows).selectExpr("id", "id % 2 AS k"), f"{tmp}/set", write, key)
-    assert spark.read.parquet(f"{tmp}/set").count() == 7
+def plain_rates(raw, codebook):
+    """Rates from each respondent's latest row, counted in plain Python."""
+    labels = {r["code"]: r["label"] for r in codebook.where("variable = 'UF'").collect()}
+    latest, counts = {}, {}
+    for r in with_period(raw).collect():
+        key = (r["UPA"], r["V1008"], r["A001"], r["ano"], r["mes"])
+        at = (r["arrived_at"], r["file_id"], r["line_no"])
+        if None not in key[:3] and (key not in latest or at > latest[key][0]):
+            latest[key] = at, labels.get(r["UF"]), [r[c] for c in SYMPTOM_QUESTIONS]
+    for (*_, ano, mes), (_, state, answers) in latest.items():
+        n = counts.setdefault((ano, mes, state), [0, 0, 0])
+        n[0] += 1
+        n[1] += "1" in answers
+        n[2] += all(a == "2" for a in answers)
+    return {k: (*n, n[1] / (n[1] + n[2]) if n[1] + n[2] else None) for k, n in counts.items()}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_rates_take_corrected_answers_back(spark, request, tmp, folder):
+    root = request.getfixturevalue(folder)
+    start = lambda s: rates.symptom_rates_stream(s, f"{tmp}/rates", f"{tmp}/ck")
+    raw = newest_first(spark, root, tmp, start)
+    wanted = plain_rates(raw, tables.codebook(spark, root))
+    read = lambda: {(r["ano"], r["mes"], r["uf_sigla"]): tuple(r)[3:] for r in rates.read_symptom_rates(spark, f"{tmp}/rates", tables.codebook(spark, root)).collect()}
+    assert read() == wanted
+    # the last batch runs again after a stop, and changes nothing
+    last = max(Path(f"{tmp}/ck/commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.unlink()
+    Path(f"{tmp}/ck/commits/.{last.name}.crc").unlink()
+    jobs.run_to_end(start(jobs.read_raw_stream(spark, f"{tmp}/landing", raw.schema)))
+    assert read() == wanted
