@@ -39,6 +39,12 @@ SILENT = frozenset("script style template noscript head title textarea select bu
 RAW = frozenset("script style textarea title".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr img br input".split())
+#: Elements that stand in a line of text without being text.
+PLACED = frozenset("svg math script style template noscript iframe object canvas picture video audio button select textarea".split())
+#: What a head may hold; anything else begins the body.
+HEAD = frozenset("title meta link script style base noscript template".split())
+#: Elements of running text, where a site's own elements stand in the line too.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th figcaption".split())
 #: An opening tag of the first kind ends an open element of the second.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 PLACES, WORDS, NUMBERS = 256, 128, 4
@@ -96,9 +102,17 @@ def blocks(html: str) -> list[Block]:
             links -= tag == "a"
         del stack[depth:]
 
+    def in_line(tag: str) -> bool:
+        if tag in INLINE or tag in PLACED:
+            return True
+        around = next((t for t, _ in reversed(stack) if t not in INLINE and "-" not in t), "") if "-" in tag else ""
+        return around in RUNNING
+
     while at < len(html):
         m = TAG.search(html, at)
         text = html[at : m.start() if m else len(html)]
+        if silent and stack[-1][0] == "head" and text.strip():  # text ends a head that was never closed
+            leave(len(stack) - 1)
         if text and not silent:
             parts.append(text)
             linked += len(text) * bool(links)
@@ -108,18 +122,24 @@ def blocks(html: str) -> list[Block]:
         tag = (m[2] or m[5] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
-            close()
-        elif tag == "br":
+        if silent and stack[-1][0] == "head" and not (m[1] or m[4]) and tag not in HEAD:
+            leave(len(stack) - 1)
+        flows = in_line(tag)
+        if tag == "br":
             parts.append(" ")
         if m[1] or m[4]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            # what lies inside an icon, say, doesn't end the line around it
+            if not flows and not (silent and (depth is None or any(t in SILENT for t, _ in stack[:depth]))):
+                close()
             if depth is not None:
                 leave(depth)
             continue
-        if tag in EMPTY:
+        if not flows and not silent:
+            close()
+        if tag in EMPTY or tag in ("svg", "math") and (m[3] or m[6] or "").endswith("/"):
             continue
-        ended = ENDS.get(tag, () if tag in INLINE else ("p",))
+        ended = ENDS.get(tag, () if flows else ("p",))
         depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 6), -1) if stack[i][0] not in INLINE), None)
         if depth is not None and stack[depth][0] in ended:
             leave(depth)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,9 @@ def statistics(text: bytes) -> list[float]:
     words = text.split()
     n = max(1, len(words))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    codes = np.fromiter(map(hash_word, words), np.int64, len(words))
+    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     counts = np.unique(codes, return_counts=True)[1] if len(words) else np.zeros(1)
-    pairs = codes[1:] * 1_000_003 ^ codes[:-1]
+    pairs = codes[1:] * np.uint64(1_000_003) ^ codes[:-1]
     lines = [x for x in text.split(b"\n") if x.strip()]
     rows = max(1, len(lines))
     return [
@@ -68,11 +69,6 @@ def statistics(text: bytes) -> list[float]:
     ]
 
 
-def hash_word(word: bytes) -> int:
-    """A number for a word that is the same in every process (FNV over its first bytes, length and last bytes)."""
-    return int.from_bytes(word[:5] + word[-2:], "little") + len(word) * 7
-
-
 def text_statistics(text: Column) -> Column:
     """Array of the document statistics of ``text``; null counts as empty."""
 

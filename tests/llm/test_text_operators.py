@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quesito.llm import bpe, chats, components, language, leaks, likelihood, pages, passages, rules, simhash, trees
 from quesito.llm.labeller import Labeller
-from quesito.llm.recurrent import Network
+from quesito.llm.recurrent import WIDTH, Network
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, hash string"
 WORDS = {"en": "the and of with that house river green walk over under many stones bright morning".split(),
@@ -248,7 +248,7 @@ def test_gradients_of_both_networks():
     chosen = np.random.default_rng(0)
     words = Network(np.array([5.0, 4, 3, 2, 2, 1, 1, 1]), 3)
     words.p = {k: v.astype(np.float64) for k, v in words.p.items()}
-    given = np.zeros((4, 32)), chosen.integers(0, 8, (5, 4)), chosen.integers(0, 8, (5, 4))
+    given = np.zeros((4, WIDTH)), chosen.integers(0, 8, (5, 4)), chosen.integers(0, 8, (5, 4))
     labels = Labeller(5)
     labels.p = {k: v.astype(np.float64) for k, v in labels.p.items()}
     x, y = [chosen.standard_normal((n, 5)) for n in (3, 6, 1)], [np.ones(3), np.arange(6) % 2.0, np.zeros(1)]
@@ -296,6 +296,12 @@ def test_network_learns_context_and_carries_state():
     assert np.allclose(model.score(mixed), [model.score([t])[0] for t in mixed], atol=1e-3)
 
 
+def test_statistics_tell_similar_words_apart():
+    """Words with equal ends and length count separately."""
+    alike, same = (dict(zip(trees.STATISTICS, trees.statistics(t), strict=True)) for t in (b"international interpersonal", b"interpersonal interpersonal"))
+    assert (alike["distinct_words"], same["distinct_words"]) == (1.0, 0.5) and (alike["commonest_word"], same["commonest_word"]) == (0.5, 1.0)
+
+
 def test_trees_tell_junk_from_prose(spark):
     chosen = random.Random(6)
     rows = [(i, sentence(chosen, n=40) if i % 3 else " ".join(["BUY!!"] * 30), "en", "s") for i in range(300)] + [(900, None, None, None), (901, "", "", "")]
@@ -323,6 +329,19 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert pages.extract_main_text(out.drop("text_").limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html,texts", [
+    ("<html><head><title>T</title><p>One.</p><p>Two.</p>", ["One.", "Two."]),
+    ("<head><meta charset=utf-8><script>x</script>Just text<p>More", ["Just text", "More"]),
+    ("<p>Before <svg/> after.</p><p>Next.</p>", ["Before after.", "Next."]),
+    ("<p>An <svg class=i><path d='M0'/><text>no</text></svg> icon, a <script>if (a<b) {}</script>script and <x-tip>a tip</x-tip>.</p>", ["An icon, a script and a tip."]),
+    ("<x-card>One</x-card><x-card><p>Two</p></x-card>", ["One", "Two"]),
+    ("<div>A<div/>B</div>", ["A", "B"]),
+])
+def test_blocks_of_valid_pages(html, texts):
+    """Made-up pages that leave tags out, or hold other elements within a line."""
+    assert [b.text for b in pages.blocks(html)] == texts
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_docs, vocabulary, tmp):
     import corpus_pipeline
 
