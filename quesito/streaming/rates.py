@@ -1,82 +1,45 @@
 """Live symptomatic rates that follow corrections.
 
-For every respondent and survey month Spark's state keeps the answer that
-counts, the latest.  A newer one takes the old one back: the stream hands on
-the change (one respondent less here, one more there), and each batch adds
-its changes to the totals.  So a batch costs what it brings, however many
-respondents there are, and rows may land in any order.
+For every respondent and survey month the stream's state keeps one row, the
+latest, so a correction takes the answer before it back, also when it names
+another state.  Rates are counted from that state when they are asked for:
+one aggregation over small rows.  There is no output besides the checkpoint
+that could get out of step with it, and rows may land in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quesito import storage
 from quesito.functions.columns import all_answered, any_answered, rate, with_period
-from quesito.plans.panel import KEY, complete_key
+from quesito.plans.panel import KEY, ORDER, complete_key
 from quesito.spec import SYMPTOM_QUESTIONS
 from quesito.storage import broadcast_if_small
 from quesito.streaming.jobs import AVAILABLE_NOW
 
-COUNTS = ["respondents", "symptomatic", "not_symptomatic"]
-GROUP = ["ano", "mes", "UF"]
-
-
-def _corrections(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a respondent's new rows of one month change in the counts."""
-    before = state.get if state.exists else None
-    rows = [r for f in frames for r in f[["at", "file_id", "line_no", "UF", "answer"]].itertuples(index=False, name=None)]
-    latest = max([*rows, *([before] if before else [])], key=lambda r: r[:3])
-    if before and latest[:3] == tuple(before)[:3]:
-        return
-    state.update(latest)
-    changes = [(latest, 1), *([(before, -1)] if before else [])]
-    if before and tuple(before)[3:] == latest[3:]:
-        return
-    yield pd.DataFrame([(*key[3:], uf, n, n * (answer == 1), n * (answer == 2)) for (_, _, _, uf, answer), n in changes],
-                       columns=[*GROUP, *COUNTS])
 
+def symptom_rates_stream(raw: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest row of every respondent and month while raw rows arrive.
 
-def symptom_rates_stream(raw: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Count symptomatic respondents per period and state while raw rows arrive.
-
-    Of a respondent's rows for one month only the latest counts (arrival, then
-    file, then line), also when it names another state.  Rows without a whole
-    respondent key are left out; no row comes too late.  The totals after each
-    batch lie in ``sink``; read them with ``read_symptom_rates``.
+    Latest is by arrival, then file, then line.  Rows without a whole
+    respondent key are left out; no row comes too late.  ``read_symptom_rates``
+    counts what the checkpoint holds.
     """
-    answer = F.when(any_answered(SYMPTOM_QUESTIONS, "1"), 1).when(all_answered(SYMPTOM_QUESTIONS, "2"), 2).otherwise(0)
-    rows = with_period(raw).where(complete_key()).select(
-        *KEY, "ano", "mes", F.unix_micros("arrived_at").alias("at"), "file_id", "line_no", "UF", answer.alias("answer"))
-    changes = rows.groupBy(*KEY, "ano", "mes").applyInPandasWithState(
-        _corrections, "ano int, mes int, UF string, respondents long, symptomatic long, not_symptomatic long",
-        "at long, file_id long, line_no long, UF string, answer int", "update", GroupStateTimeout.NoTimeout)
-    spark = raw.sparkSession
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        """New totals from those of the batch before, which stay until the next batch has written its own."""
-        earlier = f"{sink.rstrip('/')}/turn={(batch_id + 1) % 2}"
-        if storage.is_finished(spark, earlier):
-            batch = batch.unionByName(spark.read.parquet(earlier).select(*GROUP, *COUNTS))
-        totals = batch.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in COUNTS])
-        (totals.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
-         .parquet(f"{sink.rstrip('/')}/turn={batch_id % 2}"))
-
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add)
+    ill, well = any_answered(SYMPTOM_QUESTIONS, "1").alias("ill"), all_answered(SYMPTOM_QUESTIONS, "2").alias("well")
+    kept = with_period(raw).where(complete_key()).groupBy(*KEY, "ano", "mes").agg(F.max(F.struct(*ORDER, "UF", ill, well)).alias("latest"))
+    writer = kept.writeStream.outputMode("update").option("checkpointLocation", checkpoint).format("noop")
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def read_symptom_rates(spark: SparkSession, sink: str, codebook: DataFrame) -> DataFrame:
-    """Current rates per period and state label; unknown and missing state codes share the NULL label."""
-    kept = spark.read.parquet(sink)
-    newest = kept.where(F.col("batch_id") == kept.agg(F.max("batch_id")).first()[0])
+def read_symptom_rates(spark: SparkSession, checkpoint: str, codebook: DataFrame) -> DataFrame:
+    """Rates per period and state label after the last finished batch; unknown and missing state codes share the NULL label."""
+    state = spark.read.format("statestore").load(checkpoint)
+    latest = state.select("key.ano", "key.mes", F.col("value")[state.schema["value"].dataType.names[0]].alias("latest"))
+    by_code = latest.groupBy("ano", "mes", "latest.UF").agg(
+        F.count("*").alias("respondents"), F.count_if("latest.ill").alias("symptomatic"), F.count_if("latest.well").alias("not_symptomatic"))
     states = codebook.where("variable = 'UF'").select(F.col("code").alias("UF"), F.col("label").alias("uf_sigla"))
-    labelled = newest.join(broadcast_if_small(states, 100_000), "UF", "left")
-    sums = labelled.groupBy("ano", "mes", "uf_sigla").agg(*[F.sum(c).alias(c) for c in COUNTS])
-    return sums.where("respondents > 0").withColumn("rate", rate("symptomatic", F.col("symptomatic") + F.col("not_symptomatic")))
+    labelled = by_code.join(broadcast_if_small(states, 100_000), "UF", "left")
+    sums = labelled.groupBy("ano", "mes", "uf_sigla").agg(*[F.sum(c).alias(c) for c in ("respondents", "symptomatic", "not_symptomatic")])
+    return sums.withColumn("rate", rate("symptomatic", F.col("symptomatic") + F.col("not_symptomatic")))

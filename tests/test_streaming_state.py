@@ -109,10 +109,10 @@ def plain_rates(raw, codebook):
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_rates_take_corrected_answers_back(spark, request, tmp, folder):
     root = request.getfixturevalue(folder)
-    start = lambda s: rates.symptom_rates_stream(s, f"{tmp}/rates", f"{tmp}/ck")
+    start = lambda s: rates.symptom_rates_stream(s, f"{tmp}/ck")
     raw = newest_first(spark, root, tmp, start)
     wanted = plain_rates(raw, tables.codebook(spark, root))
-    read = lambda: {(r["ano"], r["mes"], r["uf_sigla"]): tuple(r)[3:] for r in rates.read_symptom_rates(spark, f"{tmp}/rates", tables.codebook(spark, root)).collect()}
+    read = lambda: {(r["ano"], r["mes"], r["uf_sigla"]): tuple(r)[3:] for r in rates.read_symptom_rates(spark, f"{tmp}/ck", tables.codebook(spark, root)).collect()}
     assert read() == wanted
     # the last batch runs again after a stop, and changes nothing
     last = max(Path(f"{tmp}/ck/commits").glob("[0-9]*"), key=lambda f: int(f.name))
