@@ -33,17 +33,19 @@ from quesito.llm.frames import spans
 from quesito.llm.recurrent import Network
 
 #: Words of the network, after the entry for the end of a text and the one for all other words.
-VOCABULARY = 4096
+VOCABULARY = 8192
 TABLE = 200_000
 SLICE = 16 << 20
 COUNTED = 400_000
 LEAST = 0.1
 #: Times that the weights are averaged; each round learns from its own share of the documents.
 ROUNDS = 4
-RATE = 0.04
+RATE = 0.06
 #: Words that a task learns from at once, and parts in which its weights travel.
 LEARNED = 2_000_000
 PARTS = 64
+#: Tasks whose weights are averaged first, before those averages are.
+GROUPS = 256
 
 
 def _texts(column: pa.Array) -> list[bytes]:
@@ -134,12 +136,16 @@ def _portions(batches: Iterator[pa.RecordBatch], known: dict[bytes, int]) -> Ite
         yield held, n
 
 
+WEIGHTS = "part int, task int, n long, weights binary"
+
+
 def _average(table: pa.Table) -> pa.Table:
-    """One part of the weights, averaged over the tasks by the words they learned from."""
+    """One part of the weights, averaged over the tasks by the ``n`` words they learned from."""
     table = table.sort_by("task")
     total = sum(np.frombuffer(v.as_py(), np.float32) * np.float64(n.as_py()) for v, n in zip(table["weights"], table["n"], strict=True))
-    mean = total / table["n"].to_numpy().sum()
-    return pa.table({"part": table["part"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+    n = int(table["n"].to_numpy().sum())
+    return table.slice(0, 1).set_column(2, "n", pa.array([n], pa.int64())).set_column(
+        3, "weights", pa.array([(total / n).astype(np.float32).tobytes()], pa.binary()))
 
 
 def fit_network(network: Network, words: list[str], training: DataFrame) -> None:
@@ -156,7 +162,7 @@ def fit_network(network: Network, words: list[str], training: DataFrame) -> None
         def learn(batches, common=common, rates=rates):
             own, total = copy.deepcopy(common.value[0]), 0
             for texts, n in _portions(batches, common.value[1]):
-                own.fit(texts, lanes=min(512, max(128, n // 4096)), rate=rates[0], last_rate=rates[1])
+                own.fit(texts, lanes=min(512, max(128, n // 2048)), rate=rates[0], last_rate=rates[1])
                 total += n
             if total:
                 parts = [x.tobytes() for x in np.array_split(own.weights(), PARTS)]
@@ -165,8 +171,9 @@ def fit_network(network: Network, words: list[str], training: DataFrame) -> None
                      pa.array([total] * PARTS, pa.int64()), pa.array(parts, pa.binary())], ["part", "task", "n", "weights"])
 
         share = training.where(F.pmod(F.xxhash64("k", F.lit("round")), F.lit(ROUNDS)) == turn).select("t")
-        learned = share.mapInArrow(learn, "part int, task int, n long, weights binary")
-        parts = learned.groupBy("part").applyInArrow(_average, "part int, weights binary").collect()  # PARTS rows
+        learned = share.mapInArrow(learn, WEIGHTS)
+        grouped = learned.groupBy("part", F.col("task") % GROUPS).applyInArrow(lambda _, t: _average(t), WEIGHTS)
+        parts = grouped.groupBy("part").applyInArrow(_average, WEIGHTS).select("part", "weights").collect()  # PARTS rows
         if parts:
             network.set_weights(np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(parts)]))
         common.destroy()
@@ -178,7 +185,8 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     Tokens are the words and one end.  Documents whose CRC-32 of the id is a
     multiple of ``folds`` are held out: nothing is learned from them.
     ``base_score`` is the unigram log10 probability, ``score`` the model's.
-    A null or empty text has one token, its end.
+    A null or empty text has one token, its end.  The network's weights, and
+    so ``score``, depend a little on how the rows are dealt out to tasks.
     """
     spark = docs.sparkSession
     folder = storage.fresh_dir(spark, "likelihood")

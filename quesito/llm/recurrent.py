@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-WIDTH = 32
+WIDTH = 16
 AT_ONCE = 1 << 16
 
 
@@ -19,12 +19,7 @@ def word_classes(counts: np.ndarray, classes: int) -> np.ndarray:
 
 def _row_sums(ids: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Sum of ``rows`` per id, as an array of ``size`` rows."""
-    order = np.argsort(ids, kind="stable")
-    ordered = ids[order]
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    out = np.zeros((size, rows.shape[1]), np.float32)
-    out[ordered[starts]] = np.add.reduceat(rows[order], starts, axis=0)
-    return out
+    return np.stack([np.bincount(ids, column, size) for column in np.ascontiguousarray(rows.T)], axis=1).astype(np.float32)
 
 
 class Network:
@@ -57,31 +52,33 @@ class Network:
         return fresh + keep * (h - fresh), keep, reset, fresh, u[:, 2 * WIDTH :]
 
     def _by_class(self, targets: np.ndarray):
-        """Positions of the targets of each class that occurs."""
+        """An order that puts targets of one class together, and for each class its places there and its words."""
         group = self.class_of[targets]
-        order = np.argsort(group, kind="stable")
-        ends = np.bincount(group, minlength=len(self.borders) - 1).cumsum()
-        for c, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends, strict=True)):
-            if b > a:
-                yield order[a:b], slice(self.borders[c], self.borders[c + 1])
+        ends = np.bincount(group, minlength=len(self.borders) - 1).cumsum().tolist()
+        parts = [(slice(a, b), slice(self.borders[c], self.borders[c + 1])) for c, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if b > a]
+        return np.argsort(group, kind="stable"), parts
 
     @staticmethod
     def _log_chance(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log chance of column ``at`` of each row; leaves the rows' chances in ``logits``."""
-        logits -= logits.max(axis=1, keepdims=True)
+        logits -= logits.max()  # states lie within -1 and 1, so rows differ by far less than float32 can hold
         hit = logits[np.arange(len(at)), at].copy()
         np.exp(logits, out=logits)
-        total = logits.sum(axis=1, keepdims=True)
-        logits /= total
-        return hit - np.log(total[:, 0])
+        total = np.maximum(logits @ np.ones(logits.shape[1], np.float32), np.finfo(np.float32).tiny)
+        logits *= (1 / total)[:, None]
+        return hit - np.log(total)
 
     def log_chances(self, h: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log of the chance of each target after state ``h``."""
         out = self._log_chance(h @ self.p["class"] + self.p["class_bias"], self.class_of[targets])
-        for rows, part in self._by_class(targets):
+        order, parts = self._by_class(targets)
+        h, targets, inside = h[order], targets[order], np.zeros(len(h), np.float32)
+        for rows, part in parts:
             if part.stop - part.start > 1:
-                logits = h[rows] @ self.p["word"][part].T + self.p["word_bias"][part]
-                out[rows] += self._log_chance(logits, targets[rows] - part.start)
+                logits = h[rows] @ self.p["word"][part].T
+                logits += self.p["word_bias"][part]
+                inside[rows] = self._log_chance(logits, targets[rows] - part.start)
+        out[order] += inside
         return out
 
     def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
@@ -123,43 +120,53 @@ class Network:
 
     def _window(self, h: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
         """Loss gradients of one window (``[step, lane]``) with the state cut off before it; returns the last state too."""
-        p, steps, states = self.p, [], []
-        for tokens in inputs:
-            h = h * (tokens != 0)[:, None]
-            after, *gates = self._gates(p["embed"][tokens] @ p["input"] + p["bias"], h)
+        p, steps, states, tokens = self.p, [], [], inputs.ravel()
+        embedded = p["embed"][tokens]
+        entering = (embedded @ p["input"] + p["bias"]).reshape(*inputs.shape, -1)
+        goes_on = (inputs != 0).astype(np.float32)[:, :, None]
+        for x, on in zip(entering, goes_on, strict=True):
+            h = h * on
+            after, *gates = self._gates(x, h)
             steps.append((h, *gates))
             states.append(after)
             h = after
-        states = np.concatenate(states)
         wanted, g = targets.ravel(), {}
-        chance = states @ p["class"] + p["class_bias"]
+        order, parts = self._by_class(wanted)
+        states, wanted = np.concatenate(states)[order], wanted[order]  # by class from here on
+        chance = states @ p["class"]
+        chance += p["class_bias"]
         loss = -self._log_chance(chance, self.class_of[wanted]).sum()
         chance[np.arange(len(wanted)), self.class_of[wanted]] -= 1
         g["class"], g["class_bias"] = states.T @ chance, chance.sum(axis=0)
         back = chance @ p["class"].T
         g["word"], g["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
-        for rows, part in self._by_class(wanted):
-            chance = states[rows] @ p["word"][part].T + p["word_bias"][part]
-            at = wanted[rows] - part.start
-            loss -= self._log_chance(chance, at).sum()
-            chance[np.arange(len(at)), at] -= 1
-            g["word"][part], g["word_bias"][part] = chance.T @ states[rows], chance.sum(axis=0)
-            back[rows] += chance @ p["word"][part]
-        back = back.reshape(len(inputs), -1, WIDTH)
-        inner = np.empty((*inputs.shape, 3 * WIDTH), np.float32)
-        g["state"], later = np.zeros_like(p["state"]), np.zeros_like(h)
+        for rows, part in parts:
+            if part.stop - part.start > 1:
+                chance = states[rows] @ p["word"][part].T
+                chance += p["word_bias"][part]
+                at = wanted[rows] - part.start
+                loss -= self._log_chance(chance, at).sum()
+                chance[np.arange(len(at)), at] -= 1
+                g["word"][part], g["word_bias"][part] = chance.T @ states[rows], chance.sum(axis=0)
+                back[rows] += chance @ p["word"][part]
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        back = unsorted.reshape(len(inputs), -1, WIDTH)
+        before, keep, reset, fresh, u = (np.stack(x) for x in zip(*steps, strict=True))
+        # what each gate passes on of the loss of its step's state
+        to_fresh = (1 - keep) * (1 - fresh * fresh)
+        to_u = to_fresh * reset
+        passed = np.concatenate([(before - fresh) * keep * (1 - keep), to_u * (1 - reset) * u, to_u], axis=2)
+        outer, later, whole = np.empty_like(passed), np.zeros_like(h), np.empty_like(back)
         for t in range(len(inputs) - 1, -1, -1):
-            before, keep, reset, fresh, u = steps[t]
-            d = back[t] + later
-            d_fresh = d * (1 - keep) * (1 - fresh**2)
-            d_keep, d_reset = d * (before - fresh) * keep * (1 - keep), d_fresh * u * reset * (1 - reset)
-            inner[t] = np.concatenate([d_keep, d_reset, d_fresh], axis=1)
-            d_u = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
-            g["state"] += before.T @ d_u
-            later = (d * keep + d_u @ p["state"].T) * (inputs[t] != 0)[:, None]
+            d = np.add(back[t], later, out=whole[t])
+            np.multiply(passed[t].reshape(-1, 3, WIDTH), d[:, None], out=outer[t].reshape(-1, 3, WIDTH))
+            later = (d * keep[t] + outer[t] @ p["state"].T) * goes_on[t]
+        inner = outer.copy()
+        inner[:, :, 2 * WIDTH :] = whole * to_fresh
         inner = inner.reshape(-1, 3 * WIDTH)
-        tokens = inputs.ravel()
-        g["input"], g["bias"] = p["embed"][tokens].T @ inner, inner.sum(axis=0)
+        g["state"] = before.reshape(-1, WIDTH).T @ outer.reshape(-1, 3 * WIDTH)
+        g["input"], g["bias"] = embedded.T @ inner, inner.sum(axis=0)
         g["embed"] = _row_sums(tokens, inner @ p["input"].T, len(p["embed"]))
         return loss, g, h
 
@@ -173,7 +180,7 @@ class Network:
         for (k, v), part in zip(self.p.items(), np.split(flat, ends[:-1]), strict=True):
             self.p[k] = part.reshape(v.shape).astype(np.float32)
 
-    def fit(self, texts: Sequence[np.ndarray], *, lanes: int = 128, steps: int = 20, rounds: int = 1, rate: float = 0.02,
+    def fit(self, texts: Sequence[np.ndarray], *, lanes: int = 128, steps: int = 20, rounds: int = 1, rate: float = 0.06,
             last_rate: float = 0.0) -> list[float]:
         """Learn from ``texts`` by truncated backpropagation; returns the mean loss per word of each round.
 
@@ -185,8 +192,8 @@ class Network:
             return []
         stream = np.concatenate([np.append(t, 0) for t in texts]).astype(np.int32)
         lanes = max(1, min(lanes, len(stream) // (2 * steps)))
-        width = len(stream) // lanes
-        stream = stream[: lanes * width].reshape(lanes, width).T
+        width = -(-len(stream) // lanes)
+        stream = np.resize(stream, lanes * width).reshape(lanes, width).T  # the last lane ends with words of the first
         inputs = np.vstack([np.zeros((1, lanes), np.int32), stream[:-1]])
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}
         spread = {k: np.zeros_like(v) for k, v in self.p.items()}
