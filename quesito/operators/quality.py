@@ -181,8 +181,8 @@ def over_width_rows(df: DataFrame, widths: Mapping[str, int] = SERVING_WIDTHS,
 # ---------------------------------------------------------------- codes
 
 
-def value_counts(raw: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Rows per (variable, raw value) for the given raw columns, NULL values included.
+def value_counts(raw: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (variable, raw value) for the given raw columns, NULL values included; ``by`` names further keys.
 
     The unpivot is generated row by row inside the scan's stage and is
     followed at once by a partial aggregation, so only one row per distinct
@@ -193,8 +193,8 @@ def value_counts(raw: DataFrame, variables: Sequence[str]) -> DataFrame:
         for v in variables
     ])
     return (
-        raw.select(F.inline(items))
-        .groupBy("variable", "raw_value").agg(F.count("*").alias("rows"))
+        raw.select(*by, F.inline(items))
+        .groupBy(*by, "variable", "raw_value").agg(F.count("*").alias("rows"))
     )
 
 

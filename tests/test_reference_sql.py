@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff
 from quesito.operators.conform import conform_curated
-from quesito.plans import audits, curation, estimates, households, panel, raw_reports, reports
+from quesito.plans import audits, curation, estimates, households, outbreaks, panel, raw_reports, release, reports
 from quesito.plans import sql as reference
 from quesito.plans.serving import curated_to_serving
 from quesito.sinks.files import append_partitions
@@ -47,6 +47,8 @@ RUNNERS = {
     "age_standardised_state_rates": estimates.run_age_standardised_state_rates,
     "household_symptom_spread": households.run_household_symptom_spread,
     "aid_by_income_fifth": households.run_aid_by_income_fifth,
+    "symptom_hotspots": outbreaks.run_symptom_hotspots,
+    "anonymous_release": release.run_anonymous_release,
     "symptom_overview": reports.run_symptom_overview,
     "care_seeking": reports.run_care_seeking,
     "benefits_by_care": reports.run_benefits_by_care,
