@@ -19,21 +19,22 @@ from pyspark.sql import functions as F
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
-    """One row per conversation and turn: ``conv_id``, ``turn`` and ``said``, a struct of role and text.
+    """``conv_id``, ``turn``, ``said`` (a struct of role and text) and ``unplaced``, the same for rows without a turn number.
 
-    Of several rows for one turn the smallest stays, so the result doesn't
-    depend on the order of rows.
+    A turn is one ``turn`` and ``unplaced``.  So of several rows with a number
+    the smallest stays, and every text without a number is a turn of its own;
+    the result doesn't depend on the order of rows.
     """
     said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return turns.select("conv_id", "turn", said.alias("said"))
+    return turns.select("conv_id", "turn", said.alias("said"), F.when(F.col("turn").isNull(), said).alias("unplaced"))
 
 
 def turn_hashes(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``prefix`` (hash of the conversation up to this turn) and ``is_last``."""
-    small = (_numbered(turns).select("conv_id", "turn", F.xxhash64("said.role", "said.text").alias("h"), "said")
-             .groupBy("conv_id", "turn").agg(F.min_by("h", F.struct("said")).alias("h")))
-    order = Window.partitionBy("conv_id").orderBy("turn")
-    placed = small.select("conv_id", "turn", F.xxhash64(F.row_number().over(order), "h").alias("h"),
+    small = (_numbered(turns).select("conv_id", "turn", "unplaced", F.xxhash64("said.role", "said.text").alias("h"), "said")
+             .groupBy("conv_id", "turn", "unplaced").agg(F.min_by("h", F.struct("said")).alias("h")))
+    order = Window.partitionBy("conv_id").orderBy("turn", "unplaced")
+    placed = small.select("conv_id", "turn", "unplaced", F.xxhash64(F.row_number().over(order), "h").alias("h"),
                           F.lead(F.lit(True)).over(order).isNull().alias("is_last"))
     return placed.select("conv_id", "turn", F.bit_xor("h").over(order).alias("prefix"), "is_last")
 
@@ -51,17 +52,18 @@ def render_conversations(turns: DataFrame, opening: str = "<|{role}|>\n", closin
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Turns are put
     between ``opening`` (``{role}`` stands for the role) and ``closing``, in
-    order.  A null role or text counts as empty, a null turn comes first, and
-    rows with a null ``conv_id`` belong to no conversation and are left out.
+    order.  A null role or text counts as empty.  Texts without a turn number
+    come first, ordered by role and text, equal ones once.  Rows with a null
+    ``conv_id`` belong to no conversation and are left out.
     """
     known = turns.where(F.col("conv_id").isNotNull())
     before, after = opening.split("{role}") if "{role}" in opening else (opening, "")
     role = F.col("said.role") if "{role}" in opening else F.lit("")
     kept = _numbered(known).join(maximal_conversations(known), "conv_id")
-    single = kept.groupBy("conv_id", "turn").agg(F.min("said").alias("said"), F.first("n_copies").alias("n_copies"))
+    single = kept.groupBy("conv_id", "turn", "unplaced").agg(F.min("said").alias("said"), F.first("n_copies").alias("n_copies"))
     piece = F.concat(F.lit(before), role, F.lit(after), F.col("said.text"), F.lit(closing))
     gathered = single.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce(F.col("turn").cast("long"), F.lit(-1 << 62)).alias("turn"),
+        F.array_sort(F.collect_list(F.struct(F.coalesce(F.col("turn").cast("long"), F.lit(-1 << 62)).alias("turn"), "unplaced",
                                              piece.alias("piece")))).alias("pieces"),
         F.first("n_copies").alias("n_copies"))
     return gathered.select("conv_id", F.size("pieces").cast("long").alias("n_turns"), "n_copies",

@@ -107,9 +107,9 @@ class TextModel:
         seen = np.zeros(len(texts), np.int64)
         rows, starts, ends = _pieces(offsets)
         at = 0
-        while at < len(rows):  # short neighbours are looked up together
+        while at < len(rows):  # short neighbours are looked up together, if no text without triples lies between
             to = at + 1
-            while to < len(rows) and ends[to] - starts[at] <= PIECE:
+            while to < len(rows) and starts[to] <= ends[to - 1] and ends[to] - starts[at] <= PIECE:
                 to += 1
             codes = _triples(data, starts[at], ends[to - 1])
             first = starts[at:to] - starts[at]

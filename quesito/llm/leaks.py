@@ -20,6 +20,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from quesito.llm.frames import free_name
 
@@ -126,16 +128,16 @@ def _blocks(items: DataFrame, key: str, text: str, block_chars: int) -> Iterator
         yield sorted({(r["k"], t) for r in part.collect() if r["k"] is not None and (t := plain(r["t"]))})
 
 
-def _search(text: Column, items: list[tuple[int, str]], error_share: float) -> Column:
+def _search(text: Column, items: list[tuple[int, str]], error_share: float, key: DataType) -> Column:
     ready: list[PieceIndex] = []
 
     def run(texts: pa.Array) -> pa.Array:
         if not ready:
             ready.append(PieceIndex(items, error_share))
         return pa.array([[{"item": k, "distance": d} for k, d in ready[0].matches(plain(t.as_py()))] for t in texts],
-                        pa.list_(pa.struct([("item", pa.int64()), ("distance", pa.int64())])))
+                        pa.list_(pa.struct([("item", to_arrow_type(key)), ("distance", pa.int64())])))
 
-    return F.arrow_udf(run, "array<struct<item: long, distance: long>>")(text)
+    return F.arrow_udf(run, f"array<struct<item: {key.simpleString()}, distance: long>>")(text)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -149,7 +151,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", tex
     """
     found = None
     for block in _blocks(items, item_id, item_text, block_chars):
-        hits = docs.select(F.col(doc_id).alias("doc_id"), F.explode(_search(F.col(text), block, error_share)).alias("hit"))
+        hits = docs.select(F.col(doc_id).alias("doc_id"), F.explode(_search(F.col(text), block, error_share, items.schema[item_id].dataType)).alias("hit"))
         rows = hits.select("doc_id", F.col("hit.item").alias("item_id"), F.col("hit.distance").alias("distance"))
         found = rows if found is None else found.unionAll(rows)
     return found
@@ -161,5 +163,5 @@ def drop_leaks(docs: DataFrame, items: DataFrame, *, text: str = "text", item_id
     columns = docs.columns
     for block in _blocks(items, item_id, item_text, block_chars):
         mark = free_name(docs, "leaks")
-        docs = docs.withColumn(mark, F.size(_search(F.col(text), block, error_share))).where(F.col(mark) == 0).select(*columns)
+        docs = docs.withColumn(mark, F.size(_search(F.col(text), block, error_share, items.schema[item_id].dataType))).where(F.col(mark) == 0).select(*columns)
     return docs

@@ -78,7 +78,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         storage.fresh_dir(docs.sparkSession, "line-windows"))
     place = F.struct("doc_id", "start")
     first = windows.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    later = windows.join(first.select("hash", "first"), "hash").where(~place.eqNullSafe(F.col("first")))
+    later = windows.join(first.select("hash", "first"), "hash").where(F.col("doc_id").isNotNull() & ~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

@@ -220,10 +220,10 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
     Rows with a null id can't be told apart by id and stay.  Of several rows
-    with the same id one stays.
+    with the same id and text one stays; other texts under the id stay with it.
     """
     found = near_duplicates(docs, F.col(id_column), F.col(text_column), shingle=shingle, bits=bits)
     kept = free_name(docs, "kept_id")
     heads = found.where("doc_id = component_id").select(F.col("doc_id").alias(kept)).distinct()
     named = docs.where(F.col(id_column).isNotNull()).join(heads, F.col(id_column) == F.col(kept), "left_semi")
-    return named.dropDuplicates([id_column]).unionByName(docs.where(F.col(id_column).isNull()))
+    return named.dropDuplicates([id_column, text_column]).unionByName(docs.where(F.col(id_column).isNull()))

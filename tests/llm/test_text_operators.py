@@ -60,6 +60,15 @@ def test_language_follows_text_and_other_evidence(spark, odd_docs):
     assert told.where("doc_id = 1").first()["language"]["code"] == "en"  # the text outweighs a wrong declaration
 
 
+def test_short_texts_leave_their_neighbours_alone():
+    model = language.TextModel(["x"], np.random.default_rng(4).random((language.BUCKETS + 1, 2)) * [[1, 1]])
+    model.weights[-1] = 0
+    texts = ["some words", "ab", "c", "", "more words here", "z"]
+    together, seen = model.evidence(pa.array(texts))
+    single = [model.evidence(pa.array([t])) for t in texts]
+    assert np.allclose(together, np.concatenate([a for a, _ in single])) and seen.tolist() == [int(n[0]) for _, n in single]
+
+
 def test_rare_language_is_learned_in_a_large_table(spark):
     chosen = random.Random(15)
     rare = [(-i, sentence(chosen, "de"), "de") for i in range(1, 9)]
@@ -161,6 +170,14 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert chats.render_conversations(turns.limit(0)).count() == 0
 
 
+def test_turns_without_a_number_all_stay(spark):
+    # made-up chat turns
+    rows = [(1, None, "user", "b"), (1, None, "user", "a"), (1, None, "user", "a"), (1, 0, "bot", "c"), (2, None, "user", "a"), (3, None, "user", "b")]
+    out = {r["conv_id"]: r["text"] for r in chats.render_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), "", "|").collect()}
+    assert out == {1: "a|b|c|", 3: "b|"}  # conversation 2 is the beginning of 1
+
+
 def brute_fingerprint(text: str) -> int:
     words = text.split()
     runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -182,6 +199,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0), F.col("doc_id"), F.col("text")).count() == 0
 
 
+def test_texts_under_one_id_are_not_lost(spark):
+    chosen = random.Random(8)
+    a, b = sentence(chosen, "en"), sentence(chosen, "de")
+    docs = frame(spark, [(1, a, "", ""), (1, b, "", ""), (1, a, "", ""), (2, a, "", "")])
+    assert sorted(r["text"] for r in simhash.keep_one_of_each(docs).collect()) == sorted([a, b])
+
+
 def test_gray_index_finds_all_near_pairs(spark):
     chosen = np.random.default_rng(3)
     x = chosen.integers(0, 2**63, 600, dtype=np.uint64)
@@ -221,6 +245,12 @@ def test_short_items_are_found_as_whole_words(spark):
     assert sorted(map(tuple, leaks.find_leaks(docs, items).collect())) == [(1, 1, 0), (2, 1, 0), (3, 2, 0), (5, 3, 0)]
 
 
+def test_items_may_have_text_ids(spark):
+    docs = frame(spark, [(1, "the quick brown fox jumps over the lazy dog", "", ""), (2, "nothing", "", "")])
+    items = spark.createDataFrame([("fox-1", "quick brown fox jumps over the lazy"), (None, "nothing")], "item_id string, text string")
+    assert [tuple(r) for r in leaks.find_leaks(docs, items).collect()] == [(1, "fox-1", 0)] and leaks.drop_leaks(docs, items).count() == 1
+
+
 def test_bit_parallel_distance_equals_the_table():
     chosen = random.Random(8)
     for _ in range(200):
