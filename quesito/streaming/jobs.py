@@ -95,10 +95,12 @@ def _snapshot_writer(path: str):
     """foreachBatch function that writes the whole result to one of two folders in turn.
 
     While one is being written, the other holds the result of the batch before.
+    The result, one row per group, is shuffled into one file, so that the
+    state is still updated by as many tasks as it has partitions.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
+        batch.withColumn("batch_id", F.lit(batch_id)).repartition(1).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
 
     return write
 

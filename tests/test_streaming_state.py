@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quesito.functions.columns import with_period
@@ -89,6 +90,16 @@ def test_a_store_with_a_stream_log_is_refused(spark, small, tmp):
         jobs.curate_stream(stream, f"{tmp}/store", f"{tmp}/ck2")
 
 
+def test_a_snapshot_is_worked_out_in_as_many_tasks_as_the_state_has(spark, tmp):
+    task = F.udf(lambda n: TaskContext.get().partitionId(), "int")
+    write = jobs._snapshot_writer(f"{tmp}/sink")
+    for batch_id in range(2):
+        write(spark.range(batch_id, 40, 1, 4).withColumn("task", task("id")), batch_id)
+    rows = jobs.latest_snapshot(spark, f"{tmp}/sink").collect()
+    assert sorted(r["id"] for r in rows) == list(range(1, 40)) and {r["task"] for r in rows} == {0, 1, 2, 3}
+    assert len(list(Path(f"{tmp}/sink/turn=1").glob("*.parquet"))) == 1
+
+
 def plain_rates(raw, codebook):
     """Rates from each respondent's latest row, counted in plain Python."""
     labels = {r["code"]: r["label"] for r in codebook.where("variable = 'UF'").collect()}
