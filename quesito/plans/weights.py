@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quesito.operators.harmonize import harmonize
 from quesito.plans.estimates import WEIGHT
 from quesito.plans.panel import KEY, ORDER, complete_key, latest_per_key
-from quesito.functions.columns import with_period
 from quesito.sources import tables
 from quesito.spec import SURVEY, SurveySpec
 
@@ -90,12 +89,12 @@ def calibrated_weights(raw: DataFrame, spec: SurveySpec = SURVEY) -> DataFrame:
     Factors are worked out from sums by state, sex and age, a few hundred a
     month, each month in a task of its own.
     """
-    fields = ["source_file", "V1032", *[c for c in spec.wanted if c in raw.columns]]
-    latest = latest_per_key(with_period(raw).where(complete_key()), [*KEY, "ano", "mes"], ORDER, fields).drop("ano", "mes")
-    rows = harmonize(latest, "source_file", spec, keep=(*KEY, "V1032"), require_period=False).where(
-        F.col("V1032").rlike(WEIGHT)).select(
+    labelled = harmonize(raw.where(complete_key()), "source_file", spec, keep=(*KEY, *ORDER, "V1032"), require_period=False)
+    # the latest rows are found by sorting, so only what is needed goes there
+    people = labelled.withColumn("person", F.concat("sexo", F.lit("/"), "faixa_idade"))
+    rows = latest_per_key(people, [*KEY, "ano", "mes"], ORDER, ["V1032", "uf_sigla", "person"]).where(F.col("V1032").rlike(WEIGHT)).select(
         *KEY, "ano", "mes", F.col("V1032").cast("double").alias("base_weight"), F.concat_ws("/", "ano", "mes").alias("month"), "uf_sigla",
-        F.concat("sexo", F.lit("/"), "faixa_idade").alias("person")).where("base_weight > 0 AND uf_sigla IS NOT NULL AND person IS NOT NULL")
+        "person").where("base_weight > 0 AND uf_sigla IS NOT NULL AND person IS NOT NULL")
     cell = ["month", "uf_sigla", "person"]
     cells = rows.groupBy(*cell).agg(F.sum("base_weight").alias("population")).withColumns({
         "state_total": F.sum("population").over(Window.partitionBy("uf_sigla")),

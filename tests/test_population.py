@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from quesito.functions.binomial import upper_tail
 from quesito.plans import drift, release, weights
+from quesito.sources import tables
 from quesito.spec import CURATED_COLUMNS
 
 
@@ -73,6 +74,12 @@ def test_weights_follow_all_months(spark):
         assert math.isclose(w[0] * w[3] / (w[1] * w[2]), base[0] * base[3] / (base[1] * base[2]))
 
 
+def test_only_needed_columns_are_sorted_for_weights(spark, small):
+    plan = weights.calibrated_weights(tables.raw_answers(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    latest = [line for line in plan.splitlines() if "Aggregate" in line and "max(struct(" in line]
+    assert latest and not any(c in line for line in latest for c in ("source_file", "V1022", "B0011", "D0051"))
+
+
 def test_release_gives_up_traits_in_order(spark, tmp):
     def row(n, mes=7, **traits):
         both = {"ano": 2020, "mes": mes, "uf_sigla": "SP", "escolaridade": "a", "situacao_domicilio": "Urbana", "faixa_idade": "60+", "sexo": "F"}
