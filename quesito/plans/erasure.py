@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +39,8 @@ def append_raw(raw: DataFrame, path: str) -> ParquetTarget:
 
 
 def _publish(spark: SparkSession, copy: str, raw: ParquetTarget) -> None:
-    """Replace the months of the raw store that ``copy`` holds or marks."""
-    rows = spark.read.parquet(copy)
-    raw.replace_periods(rows.where("NOT is_mark"), rows)
+    """Replace the months of the raw store that ``copy`` lists by the rows it holds."""
+    raw.replace_periods(spark.read.parquet(f"{copy}/rows"), spark.read.parquet(f"{copy}/months"))
 
 
 def erase_respondents(spark: SparkSession, people: DataFrame, raw: ParquetTarget, store: str, target,
@@ -55,12 +56,13 @@ def erase_respondents(spark: SparkSession, people: DataFrame, raw: ParquetTarget
 
     Repeat a run that stopped, with the same people, before other jobs change
     the stores; it reports what was still left to erase.  A run after a
-    complete one changes nothing.  What remains of
-    the touched months is copied to the shared checkpoint folder before the
-    raw store is replaced; neither this copy nor any other holds erased rows.
+    complete one changes nothing.  What remains of the touched months is
+    picked out once, into a copy in the shared checkpoint folder from which all
+    three stores are replaced; neither this copy nor any other holds erased
+    rows.  The list of its months is written when only the raw store is left.
     """
     copy = f"{storage.shared_dir(spark)}/erase-{hashlib.sha256(storage.qualified(spark, raw.path).encode()).hexdigest()[:24]}"
-    stopped = storage.is_finished(spark, copy)
+    stopped = storage.is_finished(spark, f"{copy}/months")
     if stopped:
         _publish(spark, copy, raw)
     people = storage.broadcast_if_small(people.select(*KEY).dropna().distinct())
@@ -70,26 +72,28 @@ def erase_respondents(spark: SparkSession, people: DataFrame, raw: ParquetTarget
         F.count("*").alias("rows"), F.count_if(F.col("failed_column").isNull()).alias("served")).collect()
     if not (parts or stopped):
         return spark.createDataFrame([], ERASED)
-    log(f"{sum(p['rows'] for p in parts)} rows to erase, in {len(parts)} partitions of the curated store")
-    months = sorted({(p["ano"], p["mes"]) for p in parts}, key=str)
-    numbers = [None if None in m else m[0] * 100 + m[1] for m in months]
-    marks = spark.createDataFrame([(n,) for n in numbers], f"{MONTH} int")
-    touched = raw.read(spark).where(tables.in_partitions(marks.collect()))
-    rest = touched.join(people, KEY, "left_anti").select(*raw.schema.names)
+    spark.createDataFrame([], f"{MONTH} int").write.mode("overwrite").parquet(copy)  # in place of what a stopped run left
     if parts:
+        log(f"{sum(p['rows'] for p in parts)} rows to erase, in {len(parts)} partitions of the curated store")
+        months = sorted({(p["ano"], p["mes"]) for p in parts}, key=str)
+        marks = spark.createDataFrame([(None if None in m else m[0] * 100 + m[1],) for m in months], f"{MONTH} int")
+        touched = raw.read(spark).where(tables.in_partitions(marks.collect()))
+        rest = storage.stage(touched.join(people, KEY, "left_anti").select(*raw.schema.names), f"{copy}/rows")
         places = theirs.select(*spec.partition_columns).schema
         chosen = spark.createDataFrame([tuple(p[c] for c in spec.partition_columns) for p in parts], places)
         curated = curate(rest, spec=spec, require_period=False)
         if older is not None:
             curated = curated.unionByName(older.select(*curated.columns))
-        here = tables.in_partitions(chosen.collect())
-        ParquetTarget(store, spec.curated_schema(), tuple(spec.partition_columns)).replace_periods(curated.where(here), chosen)
+        # a join works out each row's partition once, a filter once for every partition it names
+        wanted = chosen.select(*[F.col(c).alias(f"_{c}") for c in chosen.columns])
+        here = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in chosen.columns])
+        remade = storage.stage(curated.join(F.broadcast(wanted), here, "left_semi"), f"{copy}/curated")
+        ParquetTarget(store, spec.curated_schema(), tuple(spec.partition_columns)).replace_periods(remade, chosen)
         periods = spark.createDataFrame(months, "ano int, mes int")
         changed = tables.read_curated(spark, store, spec).where(tables.in_partitions(periods.collect()))
         curated_to_serving(changed, target, "upsert", quarantine_path, log, spec, periods)
-    marked = rest.withColumn("is_mark", F.lit(False)).unionByName(marks.withColumn("is_mark", F.lit(True)), allowMissingColumns=True)
-    marked.write.mode("overwrite").parquet(copy)
-    _publish(spark, copy, raw)
+        marks.write.parquet(f"{copy}/months")
+        _publish(spark, copy, raw)
     storage.discard(spark, copy)
     erased = [(name, p["ano"], p["mes"], p[n]) for p in parts for name, n in (("raw", "rows"), ("curated", "rows"), ("serving", "served"))]
     return spark.createDataFrame(erased, ERASED).groupBy("store", "ano", "mes").agg(F.sum("rows").alias("rows"))

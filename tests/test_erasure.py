@@ -62,6 +62,10 @@ def test_erases_exactly_these_people(spark, stores, monkeypatch, stopped):
         with pytest.raises(KeyboardInterrupt):
             run()
         monkeypatch.undo()
+    if stopped == "curated":  # what remains was picked out before, once for all three stores
+        copy, = Path(storage.shared_dir(spark)).glob("erase-*/rows")
+        remaining = spark.read.parquet(str(copy))
+        assert not remaining.isEmpty() and remaining.join(people.dropna(), KEY, "left_semi").isEmpty()
     report = run()
     if stopped in ("", "curated"):  # else the stopped run had come to the end and only the raw store was left to replace
         counts = {r["store"]: r["n"] for r in report.groupBy("store").agg(F.sum("rows").alias("n")).collect()}
