@@ -59,25 +59,26 @@ class Network:
         return np.argsort(group, kind="stable"), parts
 
     @staticmethod
-    def _log_chance(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log chance of column ``at`` of each row; leaves the rows' chances in ``logits``."""
+    def _log_chance(logits: np.ndarray, at: np.ndarray, leave: bool = True) -> np.ndarray:
+        """Log chance of column ``at`` of each row; can ``leave`` the rows' chances in ``logits``."""
         logits -= logits.max()  # states lie within -1 and 1, so rows differ by far less than float32 can hold
         hit = logits[np.arange(len(at)), at].copy()
         np.exp(logits, out=logits)
         total = np.maximum(logits @ np.ones(logits.shape[1], np.float32), np.finfo(np.float32).tiny)
-        logits *= (1 / total)[:, None]
+        if leave:
+            logits *= (1 / total)[:, None]
         return hit - np.log(total)
 
     def log_chances(self, h: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log of the chance of each target after state ``h``."""
-        out = self._log_chance(h @ self.p["class"] + self.p["class_bias"], self.class_of[targets])
+        out = self._log_chance(h @ self.p["class"] + self.p["class_bias"], self.class_of[targets], leave=False)
         order, parts = self._by_class(targets)
         h, targets, inside = h[order], targets[order], np.zeros(len(h), np.float32)
         for rows, part in parts:
             if part.stop - part.start > 1:
                 logits = h[rows] @ self.p["word"][part].T
                 logits += self.p["word_bias"][part]
-                inside[rows] = self._log_chance(logits, targets[rows] - part.start)
+                inside[rows] = self._log_chance(logits, targets[rows] - part.start, leave=False)
         out[order] += inside
         return out
 
@@ -204,12 +205,22 @@ class Network:
                 loss, gradients, h = self._window(h, inputs[at : at + steps], stream[at : at + steps])
                 total += loss
                 n += 1
-                pace = (rate + (last_rate - rate) * n / (updates + 1)) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
+                pace = (rate + (last_rate - rate) * n / (updates + 1)) * (1 - 0.99**n) ** 0.5 / (1 - 0.9**n)
                 scale = 1 / (lanes * steps)
                 for k, g in gradients.items():
-                    g = np.clip(g * scale, -1, 1)
-                    mean[k] += 0.1 * (g - mean[k])
-                    spread[k] += 0.01 * (g * g - spread[k])
-                    self.p[k] -= (pace * mean[k] / (np.sqrt(spread[k]) + 1e-6)).astype(np.float32)
+                    g *= scale  # in place from here on: the tables of words are large
+                    np.clip(g, -1, 1, out=g)
+                    change = g - mean[k]
+                    change *= 0.1
+                    mean[k] += change
+                    g *= g
+                    g -= spread[k]
+                    g *= 0.01
+                    spread[k] += g
+                    np.sqrt(spread[k], out=g)
+                    g += 1e-6
+                    np.divide(mean[k], g, out=change)
+                    change *= pace
+                    self.p[k] -= change
             losses.append(float(total / stream.size))
         return losses
