@@ -8,17 +8,17 @@ serves as the base to compare with.
 
 Scale: tasks add up counts before the shuffle.  The frequent words travel to
 the tasks in a table of bounded size; counts of rarer words are joined by
-hash.  The network learns from every training document, in the tasks that read
-them: each task goes on from common weights, and after every round only the
-weights travel, to be averaged.
+hash.  Texts are cut into words once and kept as the words' numbers, from which
+the network learns and scores.  It learns from every training document, in the
+tasks that read them: each task goes on from common weights, and after every
+round only the weights travel, to be averaged.
 """
 
 from __future__ import annotations
 
 import copy
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,8 @@ from quesito.llm.recurrent import Network
 VOCABULARY = 8192
 TABLE = 200_000
 SLICE = 16 << 20
-COUNTED = 400_000
+#: Words that a task counts before it hands their counts on.
+COUNTED = 8_000_000
 LEAST = 0.1
 #: Times that the weights are averaged; each round learns from its own share of the documents.
 ROUNDS = 4
@@ -48,27 +49,34 @@ PARTS = 64
 GROUPS = 256
 
 
-def _texts(column: pa.Array) -> list[bytes]:
-    return [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in column]
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices that hold about ``SLICE`` bytes in their last column."""
+    for batch in batches:
+        for a, b in spans(pa.compute.binary_length(batch.columns[-1]).fill_null(0).to_pylist(), SLICE):
+            yield batch.slice(a, b - a)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts`` in lower case (ASCII letters), and how many each text has."""
+    split = [t.as_buffer().to_pybytes().lower().split() if t.is_valid else [] for t in texts]
+    return pa.array(list(chain.from_iterable(split)), pa.binary()), np.fromiter(map(len, split), np.int64, len(split))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``n`` over the only column of ``texts``, in lower case (ASCII letters)."""
 
-    def count(batches):
-        seen: Counter = Counter()
-
-        def told():
-            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())],
-                                              ["word", "n"])
+    def told(held):
+        found = pa.compute.value_counts(pa.chunked_array(held, pa.binary()))
+        return pa.RecordBatch.from_arrays([found.field("values").cast(pa.string()), found.field("counts")], ["word", "n"])
 
-        for batch in batches:
-            for text in _texts(batch.column(0)):
-                seen.update(text.lower().split())
-                if len(seen) > COUNTED:
-                    yield told()
-                    seen.clear()
-        yield told()
+    def count(batches):
+        held = []
+        for part in _slices(batches):
+            held.append(_words(part.column(0))[0])
+            if sum(map(len, held)) >= COUNTED:
+                yield told(held)
+                held = []
+        yield told(held)
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -87,48 +95,46 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else step >= least)
 
 
-class WordScorer:
-    """Scores texts by network and counts, as far as the table of frequent words reaches."""
-
-    def __init__(self, words: list[str], counts: np.ndarray, ends: int, others: float) -> None:
-        self.known = {w.encode(): i for i, w in enumerate(words)}
-        self.logs = np.log10(counts + LEAST)
-        self.network = Network(np.concatenate([[ends, others], counts[:VOCABULARY]]).astype(np.float64))
-
-    def numbers(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
-        """Place of each word in the table, -1 if it isn't there, and the words."""
-        words = text.lower().split()
-        return np.fromiter(map(self.known.get, words, repeat(-1)), np.int32, len(words)), words
-
-    @staticmethod
-    def entries(places: np.ndarray) -> np.ndarray:
-        """The network's entries for words at these places: 1 stands for all words beyond its vocabulary."""
-        return np.where((places >= 0) & (places < VOCABULARY), places + 2, 1)
-
-    def rows(self, texts: list[bytes]) -> list[tuple]:
-        """Per text: number of words, of those in the table, of those beyond the network's vocabulary, their
-        summed log counts and those of all words, log chance by the network, hashes of words not in the table."""
-        found = [self.numbers(t) for t in texts]
-        chances = self.network.score([self.entries(places) for places, _ in found]) / np.log(10)
-        out = []
-        for (places, words), chance in zip(found, chances.tolist(), strict=True):
-            seen = places[places >= 0]
-            logs = self.logs[seen]
-            rare = seen >= VOCABULARY
-            unknown = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(places < 0)]
-            out.append((len(words), len(seen), int(rare.sum()) + len(unknown), float(logs[rare].sum()), float(logs.sum()), chance,
-                        np.array(unknown, np.uint64).view(np.int64)))
-        return out
-
-
-def _portions(batches: Iterator[pa.RecordBatch], known: dict[bytes, int]) -> Iterator[tuple[list[np.ndarray], int]]:
-    """The texts as entries of the network, in portions of about ``LEARNED`` words, and the words of each portion."""
+class WordTable:
+    """The frequent words, by falling count."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray) -> None:
+        self.words = words.cast(pa.binary())
+        self.logs = np.append(np.log10(counts + LEAST), 0)  # the last for words that aren't in the table
+
+    def measures(self, texts: pa.Array) -> list[pa.Array]:
+        """Columns of ``MEASURES`` for ``texts``."""
+        words, n = _words(texts)
+        places = pa.compute.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        inside = (places >= 0) & (places < VOCABULARY)
+        owner, logs = np.repeat(np.arange(len(n)), n), self.logs[places]
+        each = lambda x: np.bincount(owner, x, len(n))
+        unknown = [xxhash.xxh64_intdigest(w, 42) for w in words.filter(pa.array(places < 0)).to_pylist()]
+        seen = each(places >= 0).astype(np.int64)
+        up_to = lambda x: pa.array(np.concatenate([[0], x.cumsum()]), pa.int32())
+        entries = np.where(inside, places + 2, 1).astype(np.int16)
+        return [pa.array(n), pa.array(seen), pa.array(n - each(inside).astype(np.int64)), pa.array(each(np.where(inside, 0, logs))), pa.array(each(logs)),
+                pa.ListArray.from_arrays(up_to(n - seen), pa.array(np.array(unknown, np.uint64).view(np.int64))),
+                pa.Array.from_buffers(pa.binary(), len(n), [None, up_to(2 * n).buffers()[1], pa.py_buffer(entries)])]
+
+
+#: Per text: its words, those in the table, those beyond the network's vocabulary, their summed log counts and those of all
+#: words (as far as in the table), hashes of words not in the table, and the words as the network's entries, where 1 stands
+#: for all words beyond its vocabulary.
+MEASURES = "n long, seen long, rare long, rare_logs double, logs double, unknown array<long>, entries binary"
+
+
+def _entries(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.int16) for x in column]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], int]]:
+    """The texts in portions of about ``LEARNED`` words, and the words of each portion."""
     held, n = [], 0
     for batch in batches:
-        for text in batch.column(0):
-            words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
-            held.append(WordScorer.entries(np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))))
-            n += len(words) + 1
+        for text in _entries(batch.column(0)):
+            held.append(text)
+            n += len(text) + 1
             if n >= LEARNED:
                 yield held, n
                 held, n = [], 0
@@ -148,20 +154,16 @@ def _average(table: pa.Table) -> pa.Table:
         3, "weights", pa.array([(total / n).astype(np.float32).tobytes()], pa.binary()))
 
 
-def fit_network(network: Network, words: list[str], training: DataFrame) -> None:
-    """Let ``network``, whose vocabulary is ``words``, learn from the text ``t`` of every row of ``training`` once.
-
-    The hash of ``k`` deals the rows out to the rounds.
-    """
+def fit_network(network: Network, training: DataFrame) -> None:
+    """Let ``network`` learn from the ``entries`` of every row of ``training`` once, in the round that its ``turn`` says."""
     context = training.sparkSession.sparkContext
-    known = {w.encode(): i for i, w in enumerate(words)}
     for turn in range(ROUNDS):
-        common = context.broadcast((network, known))
+        common = context.broadcast(network)
         rates = [RATE * (1 - x / ROUNDS) for x in (turn, turn + 1)]
 
         def learn(batches, common=common, rates=rates):
-            own, total = copy.deepcopy(common.value[0]), 0
-            for texts, n in _portions(batches, common.value[1]):
+            own, total = copy.deepcopy(common.value), 0
+            for texts, n in _portions(batches):
                 own.fit(texts, lanes=min(512, max(128, n // 2048)), rate=rates[0], last_rate=rates[1])
                 total += n
             if total:
@@ -170,8 +172,7 @@ def fit_network(network: Network, words: list[str], training: DataFrame) -> None
                     [pa.array(range(PARTS), pa.int32()), pa.array([TaskContext.get().partitionId()] * PARTS, pa.int32()),
                      pa.array([total] * PARTS, pa.int64()), pa.array(parts, pa.binary())], ["part", "task", "n", "weights"])
 
-        share = training.where(F.pmod(F.xxhash64("k", F.lit("round")), F.lit(ROUNDS)) == turn).select("t")
-        learned = share.mapInArrow(learn, WEIGHTS)
+        learned = training.where(F.col("turn") == turn).select("entries").mapInArrow(learn, WEIGHTS)
         grouped = learned.groupBy("part", F.col("task") % GROUPS).applyInArrow(lambda _, t: _average(t), WEIGHTS)
         parts = grouped.groupBy("part").applyInArrow(_average, WEIGHTS).select("part", "weights").collect()  # PARTS rows
         if parts:
@@ -191,32 +192,36 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     spark = docs.sparkSession
     folder = storage.fresh_dir(spark, "likelihood")
     held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
-    training = docs.where(~held_out).select(F.col(doc_id).alias("k"), F.col(text).alias("t"))
-    counts = storage.stage(count_words(training.select("t")), f"{folder}/counts")
+    training = docs.where(~held_out)
+    counts = storage.stage(count_words(training.select(text)), f"{folder}/counts")
     ends = training.count()
     n_words, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = frequent_words(counts, TABLE).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words, top_counts = top["word"].to_pylist(), top["n"].to_numpy()
+    words, top_counts = top["word"].combine_chunks(), top["n"].to_numpy()
     in_network = int(top_counts[:VOCABULARY].sum())
-    scorer = WordScorer(words, top_counts, ends, n_words - in_network)
-    fit_network(scorer.network, words[:VOCABULARY], training)
-    ready = spark.sparkContext.broadcast(scorer)
+    table = spark.sparkContext.broadcast(WordTable(words, top_counts))
 
-    def score(batches):
-        for batch in batches:
-            for a, b in spans(pa.compute.binary_length(batch.column(2)).fill_null(0).to_pylist(), SLICE):
-                rows = ready.value.rows(_texts(batch.column(2)[a:b]))
-                n, seen, rare, rare_logs, logs, chance, unknown = zip(*rows, strict=True)
-                ends = np.cumsum([0, *map(len, unknown)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], batch.column(1)[a:b], *(pa.array(x, pa.int64()) for x in (n, seen, rare)),
-                     *(pa.array(x, pa.float64()) for x in (rare_logs, logs, chance)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(unknown), pa.int64()))],
-                    ["doc_id", "held_out", "n", "seen", "rare", "rare_logs", "logs", "chance", "unknown"])
+    def measure(batches):
+        for part in _slices(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *table.value.measures(part.columns[-1])], names)
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    parts = docs.select(F.col(doc_id).alias("doc_id"), held_out.alias("held_out"), F.col(text).alias("t")).mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, n long, seen long, rare long, rare_logs double, logs double, chance double, unknown array<long>")
+    columns = f"doc_id {kind}, held_out boolean, turn int, {MEASURES}"
+    names = [c.split()[0] for c in columns.split(", ")]
+    turn = F.pmod(F.xxhash64(doc_id, F.lit("round")), F.lit(ROUNDS)).cast("int")
+    coded = docs.select(F.col(doc_id).alias("doc_id"), held_out.alias("held_out"), turn.alias("turn"), F.col(text).alias("t")).mapInArrow(measure, columns)
+    coded = storage.stage(coded, f"{folder}/coded")
+
+    network = Network(np.concatenate([[ends, n_words - in_network], top_counts[:VOCABULARY]]).astype(np.float64))
+    fit_network(network, coded.where(~F.col("held_out")))
+    ready = spark.sparkContext.broadcast(network)
+
+    def score(batches):
+        for part in _slices(batches):
+            chances = ready.value.score(_entries(part.columns[-1])) / np.log(10)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(chances)], [*names[:-1], "chance"])
+
+    parts = coded.mapInArrow(score, columns.replace("entries binary", "chance double"))
     parts = storage.stage(parts.withColumn("row", F.monotonically_increasing_id()), f"{folder}/parts")
     other = parts.select("row", F.explode("unknown").alias("h")).groupBy("row", "h").agg(F.count("*").alias("times"))
     listed = counts.select(F.xxhash64("word").alias("h"), "n")

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from quesito.llm import bpe, chats, components, language, leaks, likelihood, pages, passages, rules, simhash, trees
+from quesito.llm import bpe, chats, components, language, leaks, likelihood, pages, passages, recurrent, rules, simhash, trees
 from quesito.llm.labeller import Labeller
 from quesito.llm.recurrent import WIDTH, Network
 
@@ -316,6 +316,24 @@ def test_word_order_is_learned_from_all_documents(spark):
     assert in_order[0] > 0.7 * in_order[1]
 
 
+def test_texts_are_cut_into_words_twice_at_most(spark, odd_docs):
+    """Once to count the words and once to number them, however often the network passes over them."""
+    read = spark.sparkContext.accumulator(0)
+    told = F.udf(lambda t: read.add(1) or t, "string")
+    n = likelihood.score_documents(odd_docs.select("doc_id", told("text").alias("text"))).count()
+    assert n == odd_docs.count() and n < read.value <= 2 * n
+
+
+def test_texts_score_alike_in_any_group(monkeypatch):
+    chosen = np.random.default_rng(2)
+    model = Network(np.arange(30.0, 0, -1), 4)
+    texts = [chosen.integers(1, 30, n) for n in (5, 0, 40, 7, 7, 1)]
+    together = model.score(texts)
+    monkeypatch.setattr(recurrent, "TOGETHER", 2)
+    monkeypatch.setattr(recurrent, "AT_ONCE", 8)
+    assert np.allclose(model.score(texts), together, rtol=1e-5)
+
+
 def test_network_learns_context_and_carries_state():
     model = Network(np.array([10.0, 10, 10, 10, 10]), 2)
     texts = [np.array([1 + (i + k) % 4 for i in range(30)]) for k in range(200)]
