@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,15 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from quesito.llm.frames import spans
+from quesito.llm.frames import release_batches, spans
 
 #: Unicode white space, and the split pattern that goes with the vocabulary.
 BLANK = r"\p{White_Space}"
 SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 REMEMBER = 300_000
-SLICE = 4 << 20
+#: Bytes of text cut into words at once. Remembered words lie among those that go, so larger slices leave more memory in use.
+SLICE = 1 << 19
 NEVER = np.iinfo(np.int64).max
 
 
@@ -160,11 +162,13 @@ def token_ids(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         pairs, parts = _loaded(name), []
-        for a, b in spans(_sizes(texts), SLICE):
-            ids = pairs.encode(texts[a:b].fill_null("").to_pylist())
+        for ids in _encoded(pairs, texts):
             ends = np.cumsum([0, *map(len, ids)])
             parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        whole = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        parts.clear()
+        release_batches()
+        return whole
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -175,7 +179,9 @@ def token_text(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
 
     def run(arrays: pa.Array) -> pa.Array:
         pairs = _loaded(name)
-        return pa.array([pairs.decode(x.values.to_pylist()) if x.is_valid else None for x in arrays], pa.string())
+        decoded = pa.array([pairs.decode(x.values.to_pylist()) if x.is_valid else None for x in arrays], pa.string())
+        release_batches()
+        return decoded
 
     return F.arrow_udf(run, "string")(ids)
 
@@ -189,11 +195,11 @@ def round_trip_digest(spark: SparkSession, text: Column, vocabulary: str) -> Col
 
     def run(texts: pa.Array) -> pa.Array:
         pairs, rows = _loaded(name), []
-        for a, b in spans(_sizes(texts), SLICE):
-            for ids in pairs.encode(texts[a:b].fill_null("").to_pylist()):
-                plain = ids.tolist()
-                rows.append((len(plain), hashlib.sha256(",".join(map(str, plain)).encode()).hexdigest(),
-                             hashlib.sha256(pairs.decode(plain).encode()).hexdigest()))
+        for ids in chain.from_iterable(_encoded(pairs, texts)):
+            plain = ids.tolist()
+            rows.append((len(plain), hashlib.sha256(",".join(map(str, plain)).encode()).hexdigest(),
+                         hashlib.sha256(pairs.decode(plain).encode()).hexdigest()))
+        release_batches()
         n, one, two = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(one, pa.string()), pa.array(two, pa.string())],
                                           ["n_tokens", "ids_sha256", "decoded_sha256"])
@@ -201,5 +207,7 @@ def round_trip_digest(spark: SparkSession, text: Column, vocabulary: str) -> Col
     return F.arrow_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
 
 
-def _sizes(texts: pa.Array) -> list[int]:
-    return pa.compute.binary_length(texts).fill_null(0).to_pylist()
+def _encoded(pairs: BytePairs, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """Token ids of all texts, a slice of texts at a time; null counts as empty."""
+    for a, b in spans(pa.compute.binary_length(texts).fill_null(0).to_pylist(), SLICE):
+        yield pairs.encode(texts[a:b].fill_null("").to_pylist())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,15 @@ def spans(lengths: Sequence[int] | np.ndarray, most: int) -> Iterator[tuple[int,
         yield start, len(lengths)
 
 
+def release_batches() -> None:
+    """Give the memory of finished batches back to the machine.
+
+    Spark keeps idle Python workers for a while.  What they hold is missing
+    to the executor's next step, also when that runs no Python.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` names it."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -29,11 +29,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quesito.llm.frames import free_name
+from quesito.llm.frames import free_name, release_batches
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 PIECE = 1 << 20
+#: Triples looked up together; with eight languages each takes about 100 bytes meanwhile.
+LOOKED_UP = 1 << 17
 #: Share of letter triples in any text that may belong to no language: codes, names, keys, addresses.
 FOREIGN = 0.1
 
@@ -74,13 +76,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and end of pieces of at most PIECE triples; neighbouring pieces of a row share two bytes."""
+    """Row, start and end of pieces of at most LOOKED_UP triples; neighbouring pieces of a row share two bytes."""
     rows, starts, ends = [], [], []
     for row, (lo, hi) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-        for at in range(lo, max(hi - 2, lo), PIECE):
+        for at in range(lo, max(hi - 2, lo), LOOKED_UP):
             rows.append(row)
             starts.append(at)
-            ends.append(min(at + PIECE + 2, hi))
+            ends.append(min(at + LOOKED_UP + 2, hi))
     return np.array(rows, np.int64), np.array(starts, np.int64), np.array(ends, np.int64)
 
 
@@ -109,7 +111,7 @@ class TextModel:
         at = 0
         while at < len(rows):  # short neighbours are looked up together, if no text without triples lies between
             to = at + 1
-            while to < len(rows) and starts[to] <= ends[to - 1] and ends[to] - starts[at] <= PIECE:
+            while to < len(rows) and starts[to] <= ends[to - 1] and ends[to] - starts[at] <= LOOKED_UP:
                 to += 1
             codes = _triples(data, starts[at], ends[to - 1])
             first = starts[at:to] - starts[at]
@@ -154,6 +156,7 @@ def learn_text_model(docs: DataFrame, text: Column, declared: Column, languages:
                         add_up()
                         held = 0
         add_up()
+        release_batches()
         total = np.vstack([total[:, :BUCKETS], np.pad(singles, (0, BUCKETS - 256))])
         row, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
@@ -245,6 +248,7 @@ def identify_language(
         chance = np.exp(score - score.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         best = chance.argmax(axis=1)
+        release_batches()
         return pa.StructArray.from_arrays(
             [pa.array([(languages + [UNKNOWN])[i] for i in best], pa.string()),
              pa.array(chance[np.arange(len(best)), best], pa.float64()), pa.array((best < n) & (seen > 0), pa.bool_())],

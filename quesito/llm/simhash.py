@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from quesito import storage
 from quesito.llm.components import smallest_reachable
-from quesito.llm.frames import free_name
+from quesito.llm.frames import free_name, release_batches
 
 SEED = 42
 FAN = 8
@@ -58,7 +58,9 @@ def fingerprints(text: Column, shingle: int) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         values = (fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle) for t in texts)
-        return pa.array(np.fromiter(values, np.uint64, len(texts)).view(np.int64), pa.int64())
+        prints = pa.array(np.fromiter(values, np.uint64, len(texts)).view(np.int64), pa.int64())
+        release_batches()
+        return prints
 
     return F.arrow_udf(run, "long")(text)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -69,6 +70,24 @@ def test_short_texts_leave_their_neighbours_alone():
     assert np.allclose(together, np.concatenate([a for a, _ in single])) and seen.tolist() == [int(n[0]) for _, n in single]
 
 
+def most_held(work) -> int:
+    """Bytes that ``work()`` holds at the most."""
+    tracemalloc.start()
+    work()
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return held
+
+
+def test_many_texts_need_little_memory_at_once():
+    chosen = random.Random(21)
+    texts = pa.array([sentence(chosen, n=2000) for _ in range(250)])  # 3 MB
+    model = language.TextModel(list("abcdefgh"), np.zeros((language.BUCKETS + 1, 9), np.float32))
+    assert most_held(lambda: model.evidence(texts)) < 25 << 20
+    pairs = bpe.BytePairs({"model": {"vocab": bpe.byte_letters() | {"th": 256}, "merges": ["t h"]}, "added_tokens": []})
+    assert most_held(lambda: [len(ids) for ids in bpe._encoded(pairs, texts)]) < 25 << 20
+
+
 def test_rare_language_is_learned_in_a_large_table(spark):
     chosen = random.Random(15)
     rare = [(-i, sentence(chosen, "de"), "de") for i in range(1, 9)]
